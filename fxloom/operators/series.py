@@ -68,7 +68,7 @@ def attach_forecasts(hours: DataFrame, winners: DataFrame) -> DataFrame:
             .join(issued, ["currency", "date_hour"], "left"))
 
 
-def fill_hours(closes: DataFrame) -> DataFrame:
+def fill_hours(closes: DataFrame, with_source: bool = False) -> DataFrame:
     """Spread closes over the 24 hours of each observed currency-day.
 
     A close holds from its hour until the next close of the currency on the same
@@ -83,9 +83,10 @@ def fill_hours(closes: DataFrame) -> DataFrame:
     start = F.when(F.col("_prev").isNull(), F.col("_day")).otherwise(F.col("date_hour"))
     stop = F.when(F.col("_next").isNull(), add_hours("_day", 23)).otherwise(add_hours("_next", -1))
     n = hours_between(stop, start)
+    extra = [F.col("date_hour").alias("source_hour")] if with_source else []
     return runs.select(
         F.explode(F.transform(F.sequence(F.lit(0).cast("long"), n), lambda i: add_hours(start, i))).alias("date_hour"),
-        "currency", "rate")
+        "currency", "rate", *extra)
 
 
 def tick_days(ticks: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def days_without_ticks(daily: DataFrame, ticks: DataFrame) -> DataFrame:
     return days.join(tick_days(ticks), "day", "left_anti").select(F.col("day").alias("date"))
 
 
-def daily_fallback_hours(daily: DataFrame, ticks: DataFrame) -> DataFrame:
+def daily_fallback_hours(daily: DataFrame, ticks: DataFrame, with_source: bool = False) -> DataFrame:
     """``date_hour, currency, rate``: 24 equal hours per daily row on days without any tick.
 
     The anti-join input is the distinct tick days, one row per day, so it stays
@@ -107,7 +108,9 @@ def daily_fallback_hours(daily: DataFrame, ticks: DataFrame) -> DataFrame:
     """
     rows = daily.where(F.col("date").isNotNull()).withColumn("day", day_start("date"))
     kept = rows.join(tick_days(ticks), "day", "left_anti")
+    # A daily rate is the day's close, so it is known from the day's last hour.
+    extra = [add_hours("day", 23).alias("source_hour")] if with_source else []
     return kept.select(
         F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long")),
                               lambda i: add_hours(F.col("day"), i))).alias("date_hour"),
-        "currency", "rate")
+        "currency", "rate", *extra)
