@@ -16,11 +16,17 @@ from fxloom.functions.snapshot import (iso_time, parsed_once, quote_reason, rate
 from fxloom.operators.currencies import tradable_codes, tradable_scales
 
 
+def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
+    """``df`` plus the decoded snapshot of its ``value`` column: snapshot_time, base, rates,
+    accepted and reason (why a refused payload is refused)."""
+    once = df.select("*", parsed_once(F.col(value)).alias("_doc"))
+    cols = snapshot_columns(F.col("_doc"), F.col(value))
+    return once.select(*df.columns, *[c.alias(name) for name, c in cols.items()])
+
+
 def decoded(messages: DataFrame) -> DataFrame:
     """Topic records with their decoded snapshot: time, base, rates, accepted, reason."""
-    once = messages.select("partition", "offset", "timestamp", "value", parsed_once(F.col("value")).alias("_doc"))
-    cols = snapshot_columns(F.col("_doc"), F.col("value"))
-    return once.select("partition", "offset", "timestamp", "value", *[c.alias(name) for name, c in cols.items()])
+    return decode_payloads(messages.select("partition", "offset", "timestamp", "value"))
 
 
 def parse_snapshots(messages: DataFrame) -> DataFrame:
