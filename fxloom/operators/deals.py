@@ -32,7 +32,12 @@ def position(rate_future: Column, rate_fact: Column, lot: int = LOT) -> Column:
 
 def open_positions(ticks: DataFrame, forecasts: DataFrame, lot: int = LOT) -> DataFrame:
     """``date_hour, currency, rate_fact, rate_future, amount_cur, amount_base`` per observed currency-hour."""
-    closes = hourly_close(ticks).withColumnRenamed("rate", "rate_fact")
+    return positions_from_closes(hourly_close(ticks), forecasts, lot)
+
+
+def positions_from_closes(closes: DataFrame, forecasts: DataFrame, lot: int = LOT) -> DataFrame:
+    """Positions for hourly closes (``date_hour, currency, rate``) that are already computed."""
+    closes = closes.withColumnRenamed("rate", "rate_fact")
     issued = (forecasts_issued(latest_forecast(forecasts))
               .select("currency", F.col("issue_hour").alias("date_hour"), "rate_future"))
     deals = closes.join(issued, ["currency", "date_hour"], "left")
@@ -54,13 +59,17 @@ def adjacency(compat: bool = False) -> Column:
 
 
 def deal_legs(ticks: DataFrame, forecasts: DataFrame, lot: int = LOT, compat: bool = False) -> DataFrame:
+    return legs_from_closes(hourly_close(ticks), forecasts, lot, compat)
+
+
+def legs_from_closes(closes: DataFrame, forecasts: DataFrame, lot: int = LOT, compat: bool = False) -> DataFrame:
     """Positions with the previous row's values where it is adjacent.
 
     The lag window is partitioned by currency but runs after the hourly close,
     so a partition holds at most one row per hour of the span.
     """
     w = Window.partitionBy("currency").orderBy("date_hour")
-    rows = open_positions(ticks, forecasts, lot)
+    rows = positions_from_closes(closes, forecasts, lot)
     lagged = rows.select(
         "*",
         F.lag("date_hour").over(w).alias("_prev_hour"),
@@ -101,7 +110,13 @@ def deals(ticks: DataFrame, forecasts: DataFrame, dim: DataFrame, lot: int = LOT
     ``compat=True`` gives the original's results: gaps of 25, 49, ... hours
     count as adjacent and scale labels keep three characters.
     """
-    legs = deal_legs(ticks, forecasts, lot, compat)
+    return deals_from_closes(hourly_close(ticks), forecasts, dim, lot, compat)
+
+
+def deals_from_closes(closes: DataFrame, forecasts: DataFrame, dim: DataFrame, lot: int = LOT,
+                      compat: bool = False) -> DataFrame:
+    """The backtest over hourly closes that are already computed (for example, kept live)."""
+    legs = legs_from_closes(closes, forecasts, lot, compat)
     labelled = legs.join(tradable_labels(dim, compat), "currency", "left")
     lot_lit = F.lit(lot).cast("decimal(20,0)")
     return labelled.select(

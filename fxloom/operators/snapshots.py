@@ -64,18 +64,24 @@ def ticks_from_messages(messages: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def ingest_rejects(messages: DataFrame, dim: DataFrame) -> DataFrame:
-    """``partition, offset, currency, reason``: refused records (currency NULL) and refused quotes.
+    """``partition, offset, currency, reason``: refused records (currency NULL) and refused quotes."""
+    return reject_rows(messages, dim).select("partition", "offset", "currency", "reason")
+
+
+def reject_rows(messages: DataFrame, dim: DataFrame) -> DataFrame:
+    """``partition, offset, timestamp, currency, reason`` of every refused record and quote.
 
     One pass: every record yields one row, or one row per entry when it is
     accepted, and each row carries either its record's reason or its quote's.
     """
     rows = decoded(messages).select(
-        "partition", "offset", "reason",
+        "partition", "offset", "timestamp", "reason",
         F.explode_outer(F.when(F.col("accepted"), F.col("rates"))).alias("code", "quote"))
     scales = tradable_scales(dim).withColumn("_tradable", F.lit(True))
     priced = rows.join(scales, F.col("code") == F.col("currency"), "left")
     quote_why = F.when(F.col("_tradable"), quote_reason(F.col("quote"), rate_from_quote(F.col("quote"), F.col("scale"))))
-    return (priced.select("partition", "offset", F.when(F.col("reason").isNull(), F.col("currency")).alias("currency"),
+    return (priced.select("partition", "offset", "timestamp",
+                          F.when(F.col("reason").isNull(), F.col("currency")).alias("currency"),
                           F.coalesce(F.col("reason"), quote_why).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
