@@ -34,6 +34,22 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return reader.load()
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    A landed topic with one partition, or a file with a single row group, is
+    read by one task, and every per-record step before the first shuffle (JSON
+    decoding above all) would run on one core. Large inputs that already split
+    into enough tasks are returned unchanged, with no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+# Tables whose per-record work justifies spreading a narrow scan.
+_SPREAD = {"rate_messages", "history_responses"}
+
+
 @dataclass
 class RateTables:
     """The six rate tables of one deployment, read lazily from a root folder."""
@@ -43,5 +59,6 @@ class RateTables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.COLUMNS:
-            return read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            return spread(df) if name in _SPREAD else df
         raise AttributeError(name)
