@@ -55,12 +55,26 @@ def parsed_once(value: Column) -> Column:
     return F.explode(F.array(decode(value)))
 
 
+def last_value_per_key(rates: Column) -> Column:
+    """The map with each repeated key kept once, with its last value.
+
+    The JSON reader keeps every entry of a repeated key. Only maps whose key
+    count shrinks under ``array_distinct`` pay for the filter, which drops an
+    entry when the same key occurs again later in the object.
+    """
+    keys = F.map_keys(rates)
+    entries = F.map_entries(rates)
+    later = lambda e, i: F.exists(F.slice(entries, i + 2, F.size(entries)), lambda o: o.getField("key") == e.getField("key"))
+    kept = F.filter(entries, lambda e, i: ~later(e, i))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(kept)).otherwise(rates)
+
+
 def snapshot_columns(doc: Column, value: Column) -> dict[str, Column]:
     """Named columns describing one payload from its decoded ``doc``: time, base, rates,
     accepted and the reason a refused record is refused."""
     text = value.cast("string")
     response = doc.getField("response")
-    rates = response.getField("rates")
+    rates = last_value_per_key(response.getField("rates"))
     when = iso_time(response.getField("date"))
     # A quoted "NaN" parses as a float; no JSON number is NaN, so it is a bad quote.
     quotes_ok = rates.isNotNull() & ~F.exists(F.map_values(rates), lambda q: F.isnan(q))

@@ -30,12 +30,20 @@ def parse_time(text):
     return None
 
 
+class _Pairs(dict):
+    """A JSON object that also remembers every (key, value) pair, repeats included."""
+
+    def __init__(self, pairs):
+        super().__init__(pairs)
+        self.pairs = pairs
+
+
 def classify(value):
     """(reason, (time, base, rates)) of one payload; reason is None when accepted."""
     if value is None:
         return "null_value", None
     try:
-        doc = json.loads(bytes(value).decode("utf-8"), parse_constant=_no_constants)
+        doc = json.loads(bytes(value).decode("utf-8"), parse_constant=_no_constants, object_pairs_hook=_Pairs)
     except (ValueError, UnicodeDecodeError):
         return "not_json", None
     if not isinstance(doc, dict):
@@ -47,7 +55,8 @@ def classify(value):
     if when is None:
         return "bad_date", None
     rates = resp["rates"]
-    if any(q is not None and (isinstance(q, bool) or not isinstance(q, (int, float))) for q in rates.values()):
+    # Every entry counts, also an earlier value of a repeated code.
+    if any(q is not None and (isinstance(q, bool) or not isinstance(q, (int, float))) for _, q in rates.pairs):
         return "bad_quote", None
     base = resp.get("base") if isinstance(resp.get("base"), str) else None
     return None, (when, base, rates)
