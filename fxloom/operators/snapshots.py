@@ -131,7 +131,7 @@ def snapshot_key(snapshot_time: Column) -> Column:
     text = F.format_string("%sT%02d:%02d:%02dZ", F.date_format(utc_date(snapshot_time), "yyyy-MM-dd"),
                            (seconds / 3600).cast("int"), (F.pmod(seconds, F.lit(3600)) / 60).cast("int"),
                            F.pmod(seconds, F.lit(60)))
-    return F.encode(text, "UTF-8")
+    return F.when(snapshot_time.isNotNull(), F.encode(text, "UTF-8"))
 
 
 def snapshot_records(messages: DataFrame) -> DataFrame:
