@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom.functions.clock import add_hours, day_start, hour_start, hours_between, utc_date
+from fxloom.functions.picks import key_rate, time_rate_key
 from fxloom.operators.series import hourly_close, valid_ticks
 
 
@@ -73,8 +74,8 @@ def daily_tick_reconciliation(daily: DataFrame, ticks: DataFrame) -> DataFrame:
              .select(day_start("date").alias("day"), "currency", F.col("rate").alias("daily_rate")).distinct())
     closes = (valid_ticks(ticks).where(F.col("rate").isNotNull())
               .groupBy("currency", day_start("datetime").alias("day"))
-              .agg(F.max(F.struct("datetime", "rate")).alias("_c"))
-              .select("day", "currency", F.col("_c.rate").alias("close_tick")))
+              .agg(F.max(time_rate_key(F.col("datetime"), F.col("rate"))).alias("_c"))
+              .select("day", "currency", key_rate(F.col("_c")).alias("close_tick")))
     out = rates.join(closes, ["day", "currency"], "left")
     rel = (F.col("close_tick").cast("double") - F.col("daily_rate").cast("double")) / F.col("daily_rate").cast("double")
     return out.select("day", "currency", "daily_rate", "close_tick",

@@ -1,10 +1,10 @@
 """Hourly series built from ticks, daily rates and forecasts.
 
-"Latest per group" picks are plain aggregations of ``max(struct(time, rate))``:
-structs compare field by field with NULL lowest, so the maximum is the latest
-row and, among rows at the same instant, the largest non-NULL rate. Spark runs
-them with a partial aggregate before the shuffle, so a hot currency costs one
-row per hour and input partition on the wire, whatever its tick count.
+"Latest per group" picks are plain aggregations: the maximum of a key that
+orders rows by time and, among rows at the same instant, by rate with NULL
+lowest (``fxloom.functions.picks``). Spark runs them as hash aggregates with a
+partial aggregate before the shuffle, so a hot currency costs one row per hour
+and input partition on the wire, whatever its tick count.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom.functions.clock import add_hours, day_start, hour_start, hours_between
+from fxloom.functions.picks import key_rate, time_rate_key
 
 DEC = "decimal(13,8)"
 
@@ -29,8 +30,8 @@ def valid_forecasts(forecasts: DataFrame) -> DataFrame:
 
 
 def latest_rate(time_col: str = "datetime", rate_col: str = "rate"):
-    """Aggregate picking the rate of the latest row (ties: larger rate, NULL last)."""
-    return F.max(F.struct(F.col(time_col).alias("t"), F.col(rate_col).alias("r")))
+    """Aggregate of the packed key of the latest row (ties: larger rate, NULL last); decode with ``key_rate``."""
+    return F.max(time_rate_key(F.col(time_col), F.col(rate_col)))
 
 
 def hourly_close(ticks: DataFrame) -> DataFrame:
@@ -38,16 +39,16 @@ def hourly_close(ticks: DataFrame) -> DataFrame:
     return (valid_ticks(ticks)
             .groupBy("currency", hour_start("datetime").alias("date_hour"))
             .agg(latest_rate().alias("_last"))
-            .select("date_hour", "currency", F.col("_last.r").alias("rate")))
+            .select("date_hour", "currency", key_rate(F.col("_last")).alias("rate")))
 
 
 def latest_forecast(forecasts: DataFrame) -> DataFrame:
     """``currency, target_hour, issued_at, issue_hour, rate``: the forecast that counts per target hour."""
     return (valid_forecasts(forecasts)
             .groupBy("currency", hour_start("datetime_hour").alias("target_hour"))
-            .agg(latest_rate().alias("_w"))
-            .select("currency", "target_hour", F.col("_w.t").alias("issued_at"),
-                    hour_start(F.col("_w.t")).alias("issue_hour"), F.col("_w.r").alias("rate")))
+            .agg(F.max("datetime").alias("issued_at"), latest_rate().alias("_w"))
+            .select("currency", "target_hour", "issued_at", hour_start("issued_at").alias("issue_hour"),
+                    key_rate(F.col("_w")).alias("rate")))
 
 
 def forecasts_issued(winners: DataFrame) -> DataFrame:
