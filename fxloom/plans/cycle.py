@@ -23,7 +23,7 @@ from fxloom.operators import deals as deal_ops
 from fxloom.operators import forecast, tick_store
 from fxloom.operators.snapshots import ticks_from_messages
 from fxloom.plans.hourly import DEFAULT_AS_OF, VIEW, hourly_rates
-from fxloom.session import fresh_dir
+from fxloom.session import cut_lineage, fresh_dir
 from fxloom.sources.sinks import append_table
 from fxloom.sources.tables import RateTables
 
@@ -41,10 +41,10 @@ def trading_cycle(spark: SparkSession, root: str, as_of: datetime | str = DEFAUL
     append_table(fresh, f"{ws}/new_ticks")
     ticks = t.rate_ticks.select(*tick_store.KEY).unionByName(spark.read.parquet(f"{ws}/new_ticks"))
 
-    mart = hourly_rates(ticks, t.daily_rates, t.rate_forecasts, dim, moment).checkpoint()
+    mart = cut_lineage(hourly_rates(ticks, t.daily_rates, t.rate_forecasts, dim, moment))
     mart.createOrReplaceTempView(VIEW)
 
-    issued = forecast.forecast_next_hour(forecast.training_set(mart, dim), dim, moment).checkpoint()
+    issued = cut_lineage(forecast.forecast_next_hour(forecast.training_set(mart, dim), dim, moment))
     append_table(issued, f"{ws}/new_forecasts")
     forecasts = t.rate_forecasts.unionByName(spark.read.parquet(f"{ws}/new_forecasts"))
 

@@ -40,13 +40,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor can reach. Only when the session has none (a local run or a test)
     a fresh local folder is created and registered as the checkpoint dir.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="fxloom-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -55,3 +55,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` into the shared checkpoint dir and return the reloaded frame.
+
+    Used where a result feeds several later steps (or an iterative loop), so
+    it is computed once and a lost executor does not recompute its lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
