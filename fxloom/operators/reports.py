@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxloom.functions.clock import HOUR_US, hour_start, month_start, utc_date
+from fxloom.functions.clock import hour_start, month_start, utc_date
 from fxloom.operators.deals import LOT, position
 from fxloom.operators.series import attach_forecasts, hourly_close, latest_forecast, valid_forecasts, valid_ticks
 

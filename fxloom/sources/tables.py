@@ -42,8 +42,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     decoding above all) would run on one core. Large inputs that already split
     into enough tasks are returned unchanged, with no extra shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    try:
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:  # sessions without RDD access (Spark Connect) read as planned
+        return df
+    return df.repartition(target) if narrow else df
 
 
 # Tables whose per-record work justifies spreading a narrow scan.

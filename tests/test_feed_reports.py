@@ -1,6 +1,6 @@
 import math
 from collections import Counter, defaultdict
-from datetime import datetime, timezone
+
 
 import pytest
 
