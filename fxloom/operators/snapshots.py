@@ -36,24 +36,28 @@ def parse_snapshots(messages: DataFrame) -> DataFrame:
         F.when(F.col("accepted"), F.size("rates")).cast("int").alias("n_quotes"))
 
 
-def accepted_entries(messages: DataFrame) -> DataFrame:
+def accepted_entries(messages: DataFrame, is_decoded: bool = False) -> DataFrame:
     """One row per rates entry of an accepted record: partition, offset, timestamp, snapshot_time, code, quote."""
-    return (decoded(messages).where("accepted")
+    records = messages if is_decoded else decoded(messages)
+    return (records.where("accepted")
             .select("partition", "offset", "timestamp", "snapshot_time", F.explode("rates").alias("code", "quote")))
 
 
-def priced_entries(messages: DataFrame, dim: DataFrame) -> DataFrame:
+def priced_entries(messages: DataFrame, dim: DataFrame, is_decoded: bool = False) -> DataFrame:
     """Tradable entries of accepted records with their rate and, if refused, the reason."""
     scales = tradable_scales(dim)
-    entries = accepted_entries(messages).join(scales, F.col("code") == F.col("currency"), "inner")
+    entries = accepted_entries(messages, is_decoded).join(scales, F.col("code") == F.col("currency"), "inner")
     rate = rate_from_quote(F.col("quote"), F.col("scale"))
     return entries.select("partition", "offset", "timestamp", "snapshot_time", "currency", "quote",
                           rate.alias("rate_double"), quote_reason(F.col("quote"), rate).alias("reason"))
 
 
-def normalize_quotes(messages: DataFrame, dim: DataFrame) -> DataFrame:
-    """``partition, offset, datetime, currency, rate``: accepted tradable quotes as stored rates."""
-    return (priced_entries(messages, dim).where(F.col("reason").isNull())
+def normalize_quotes(messages: DataFrame, dim: DataFrame, is_decoded: bool = False) -> DataFrame:
+    """``partition, offset, datetime, currency, rate``: accepted tradable quotes as stored rates.
+
+    ``is_decoded`` marks input that already went through ``decoded``.
+    """
+    return (priced_entries(messages, dim, is_decoded).where(F.col("reason").isNull())
             .select("partition", "offset", F.col("snapshot_time").alias("datetime"), "currency",
                     stored_rate(F.col("rate_double")).alias("rate")))
 
@@ -68,13 +72,13 @@ def ingest_rejects(messages: DataFrame, dim: DataFrame) -> DataFrame:
     return reject_rows(messages, dim).select("partition", "offset", "currency", "reason")
 
 
-def reject_rows(messages: DataFrame, dim: DataFrame) -> DataFrame:
+def reject_rows(messages: DataFrame, dim: DataFrame, is_decoded: bool = False) -> DataFrame:
     """``partition, offset, timestamp, currency, reason`` of every refused record and quote.
 
     One pass: every record yields one row, or one row per entry when it is
     accepted, and each row carries either its record's reason or its quote's.
     """
-    rows = decoded(messages).select(
+    rows = (messages if is_decoded else decoded(messages)).select(
         "partition", "offset", "timestamp", "reason",
         F.explode_outer(F.when(F.col("accepted"), F.col("rates"))).alias("code", "quote"))
     scales = tradable_scales(dim).withColumn("_tradable", F.lit(True))
