@@ -171,3 +171,25 @@ def rate_at_forecast_issue(forecasts: DataFrame, ticks: DataFrame) -> DataFrame:
     tick = F.coalesce(F.col("_in"), F.col("_carry"))
     return out.select("currency", "issued_at", "target", "forecast", tick.getField("tick_time").alias("tick_time"),
                       tick.getField("tick_rate").alias("tick_rate"))
+
+
+def forecast_error_by_horizon(forecasts: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Accuracy of the stored forecasts by how far ahead they were made.
+
+    Every forecast row with a time, code and target counts (not only winners):
+    ``horizon_hours`` = target hour minus issue hour. Per currency and horizon:
+    forecasts with an observed close in the target hour, mean absolute error and
+    root mean squared error against that close.
+    """
+    from fxloom.functions.clock import hours_between
+
+    rows = valid_forecasts(forecasts).select(
+        "currency", hour_start("datetime_hour").alias("date_hour"), F.col("rate").alias("forecast"),
+        hours_between(hour_start("datetime_hour"), hour_start("datetime")).alias("horizon_hours"))
+    closes = hourly_close(ticks).withColumnRenamed("rate", "actual")
+    err = F.col("forecast").cast("double") - F.col("actual").cast("double")
+    return (rows.join(closes, ["currency", "date_hour"])
+            .where(F.col("forecast").isNotNull() & F.col("actual").isNotNull())
+            .groupBy("currency", "horizon_hours")
+            .agg(F.count(F.lit(1)).alias("n_forecasts"), F.avg(F.abs(err)).alias("mae"),
+                 F.sqrt(F.avg(err * err)).alias("rmse")))

@@ -149,3 +149,8 @@ def approx_return_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
     return (returns.groupBy("currency").agg(F.count(F.lit(1)).alias("n_returns"), q.alias("_q"))
             .select("currency", "n_returns", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p95")))
+
+
+def forecast_error_by_horizon(spark: SparkSession, root: str) -> DataFrame:
+    t = RateTables(spark, root)
+    return reports.forecast_error_by_horizon(t.rate_forecasts, t.rate_ticks)
