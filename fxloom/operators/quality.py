@@ -48,8 +48,13 @@ def stale_quotes(ticks: DataFrame, min_hours: int = 24) -> DataFrame:
 
 
 def duplicate_ticks_report(ticks: DataFrame) -> DataFrame:
-    """Per UTC day (NULL for NULL times): rows, repeated rows and instants with conflicting rates."""
-    rows = ticks.groupBy("datetime", "currency", "rate").agg(F.count(F.lit(1)).alias("_n"))
+    """Per UTC day (NULL for NULL times): rows, repeated rows and instants with conflicting rates.
+
+    One hash partitioning by (datetime, currency) serves both the count per
+    distinct row and the count per instant, so the ticks are shuffled once.
+    """
+    rows = (ticks.repartition("datetime", "currency")
+            .groupBy("datetime", "currency", "rate").agg(F.count(F.lit(1)).alias("_n")))
     instants = (rows.groupBy("datetime", "currency")
                 .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
                      F.count("rate").alias("_rates")))
