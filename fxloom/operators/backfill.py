@@ -1,8 +1,8 @@
 """Daily backfill from landed responses of the history service.
 
-The original fetched one day at a time on the driver and wrote each day as its
-own job. Here the responses are already landed as a table, so one job selects
-the day range, picks one response per day and turns it into daily rates.
+The history service answers one day per request. Its responses are landed as a
+table, so one job selects the whole day range, picks one response per day and
+turns them into daily rates, instead of one fetch and one write per day.
 """
 
 from __future__ import annotations

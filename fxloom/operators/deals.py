@@ -51,8 +51,8 @@ def positions_from_closes(closes: DataFrame, forecasts: DataFrame, lot: int = LO
 def adjacency(compat: bool = False) -> Column:
     """Whether the previous row of the currency is one hour earlier.
 
-    ``compat`` reproduces the original test of the hour field of the distance,
-    under which 25, 49, ... hours also count as one.
+    ``compat`` tests only the hour field of the distance, as earlier versions
+    of this backtest did, so 25, 49, ... hours also count as one.
     """
     gap = hours_between(F.col("date_hour"), F.col("_prev_hour"))
     return (gap % 24 == 1) if compat else (gap == 1)
@@ -107,7 +107,7 @@ def deals(ticks: DataFrame, forecasts: DataFrame, dim: DataFrame, lot: int = LOT
           compat: bool = False) -> DataFrame:
     """The deals backtest: one row per currency and observed hour.
 
-    ``compat=True`` gives the original's results: gaps of 25, 49, ... hours
+    ``compat=True`` keeps the compatibility rules: gaps of 25, 49, ... hours
     count as adjacent and scale labels keep three characters.
     """
     return deals_from_closes(hourly_close(ticks), forecasts, dim, lot, compat)

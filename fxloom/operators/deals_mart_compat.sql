@@ -1,4 +1,4 @@
--- Deals backtest with the original adjacency (hours % 24 = 1) and three-character scales.
+-- Deals backtest under the compatibility rules: adjacency by hours % 24 = 1 and three-character scales.
 WITH ticks AS (
     SELECT timezone('UTC', datetime) AS datetime, currency, rate
     FROM rate_ticks WHERE datetime IS NOT NULL AND currency IS NOT NULL

@@ -21,7 +21,7 @@ def deals_mart(spark: SparkSession, root: str, lot: int = deal_ops.LOT, compat:
 
 
 def deals_mart_compat(spark: SparkSession, root: str, lot: int = deal_ops.LOT) -> DataFrame:
-    """The backtest as originally computed: 25, 49, ... hour gaps are adjacent; labels keep 3 characters."""
+    """The backtest under the compatibility rules: 25, 49, ... hour gaps are adjacent; labels keep 3 characters."""
     return deals_mart(spark, root, lot=lot, compat=True)
 
 
