@@ -37,12 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every
-    executor can reach. Only when the session has none (a local run or a test)
-    a fresh local folder is created and registered as the checkpoint dir.
+    executor can reach; without it the job stops rather than checkpoint to the
+    driver's local disk. Only a local-mode session without one (a local run or a
+    test) gets a fresh local folder, registered as its checkpoint dir.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to shared storage (for example an object store path)")
         root = tempfile.mkdtemp(prefix="fxloom-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
