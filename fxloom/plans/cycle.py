@@ -1,7 +1,9 @@
 """The hourly trading cycle as one job.
 
-1. Ingest: normalize the topic records published up to ``as_of`` and append the
-   ticks the tick table does not hold yet.
+1. Ingest: normalize the topic records published since the previous cycle
+   (``since``, one hour before ``as_of`` by default) and append the ticks the
+   tick table does not hold yet; stored ticks are compared only from the
+   earliest new snapshot on, so the step costs one hour of input, not history.
 2. Rebuild the hourly mart at ``as_of`` over the extended ticks.
 3. Train the shared tree on it and append the next hour's forecasts.
 4. Refresh the deals backtest over the extended ticks and forecasts.
@@ -13,7 +15,7 @@ more than one step is checkpointed once.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +31,20 @@ from fxloom.sources.tables import RateTables
 
 
 def trading_cycle(spark: SparkSession, root: str, as_of: datetime | str = DEFAULT_AS_OF,
-                  workspace: str | None = None, lot: int = deal_ops.LOT) -> DataFrame:
+                  since: datetime | str | None = None, workspace: str | None = None,
+                  lot: int = deal_ops.LOT) -> DataFrame:
     """Run one cycle at ``as_of``; returns the refreshed deals backtest (also the view ``deals_mart``)."""
     moment = as_utc(as_of)
+    start = as_utc(since) if since is not None else moment - timedelta(hours=1)
     ws = workspace or fresh_dir(spark, "trading_cycle")
     t = RateTables(spark, root)
     dim = t.currency_dim
 
-    published = t.rate_messages.where(F.col("timestamp") <= ts_lit(moment))
-    fresh = tick_store.new_ticks(t.rate_ticks, ticks_from_messages(published, dim))
-    append_table(fresh, f"{ws}/new_ticks")
+    published = t.rate_messages.where((F.col("timestamp") > ts_lit(start)) & (F.col("timestamp") <= ts_lit(moment)))
+    incoming = cut_lineage(ticks_from_messages(published, dim))
+    earliest = incoming.agg(F.min("datetime")).first()[0]
+    stored = t.rate_ticks if earliest is None else t.rate_ticks.where(F.col("datetime") >= F.lit(earliest))
+    append_table(tick_store.new_ticks(stored, incoming), f"{ws}/new_ticks")
     ticks = t.rate_ticks.select(*tick_store.KEY).unionByName(spark.read.parquet(f"{ws}/new_ticks"))
 
     mart = cut_lineage(hourly_rates(ticks, t.daily_rates, t.rate_forecasts, dim, moment))
