@@ -59,14 +59,35 @@ def forecasts_issued(winners: DataFrame) -> DataFrame:
                     F.col("_f.t").alias("future_target")))
 
 
+def forecast_facts(winners: DataFrame) -> DataFrame:
+    """``currency, date_hour, rate_predicted, rate_future, future_target``: per currency and hour, the
+    winner targeting the hour and the earliest-target winner issued in it, in one row.
+
+    One pass over the winners: a window marks the earliest target of each issue
+    hour, and each winner yields a row for its target hour and, if marked, one
+    for its issue hour; one aggregate folds them per currency and hour.
+    """
+    first_target = F.min("target_hour").over(Window.partitionBy("currency", "issue_hour"))
+    as_target = F.struct(F.col("target_hour").alias("date_hour"), F.col("rate").alias("rate_predicted"),
+                         F.lit(None).cast(DEC).alias("rate_future"), F.lit(None).cast("timestamp").alias("future_target"))
+    as_issue = F.struct(F.col("issue_hour").alias("date_hour"), F.lit(None).cast(DEC).alias("rate_predicted"),
+                        F.col("rate").alias("rate_future"), F.col("target_hour").alias("future_target"))
+    rows = (winners.withColumn("_first", F.col("target_hour") == first_target)
+            .select("currency", F.explode(F.when(F.col("_first"), F.array(as_target, as_issue))
+                                          .otherwise(F.array(as_target))).alias("_f"))
+            .select("currency", "_f.*"))
+    return (rows.groupBy("currency", "date_hour")
+            .agg(*[F.first(c, ignorenulls=True).alias(c) for c in ["rate_predicted", "rate_future", "future_target"]]))
+
+
 def attach_forecasts(hours: DataFrame, winners: DataFrame) -> DataFrame:
     """Add ``rate_predicted`` (winner for this hour) and ``rate_future``/``future_target``
-    (winner issued in this hour with the earliest target) to rows keyed by currency and date_hour."""
-    predicted = winners.select("currency", F.col("target_hour").alias("date_hour"),
-                               F.col("rate").alias("rate_predicted"))
-    issued = forecasts_issued(winners).withColumnRenamed("issue_hour", "date_hour")
-    return (hours.join(predicted, ["currency", "date_hour"], "left")
-            .join(issued, ["currency", "date_hour"], "left"))
+    (winner issued in this hour with the earliest target) to rows keyed by currency and date_hour.
+
+    Both come from one fact table joined once, so the forecasts are read and
+    ranked once per query.
+    """
+    return hours.join(forecast_facts(winners), ["currency", "date_hour"], "left")
 
 
 def fill_hours(closes: DataFrame, with_source: bool = False) -> DataFrame:
