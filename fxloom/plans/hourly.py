@@ -99,3 +99,15 @@ def currency_dimension_check(spark: SparkSession, root: str, fail_on_repeats: bo
     if fail_on_repeats:
         currencies.require_unique_codes(dim)
     return currencies.dimension_problems(dim)
+
+
+def load_currency_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The currency dimension for loading into the marts; fails when a code repeats.
+
+    Joins by code would multiply rows (and labels would be ambiguous), so a
+    strict load stops with the repeated codes named; the operators themselves
+    stay safe either way by using the smallest-id row per code.
+    """
+    dim = RateTables(spark, root).currency_dim
+    currencies.require_unique_codes(dim)
+    return dim

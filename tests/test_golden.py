@@ -151,3 +151,12 @@ def test_compat_label_keeps_three_characters(spark):
     assert got == {"ABC": "ABC (100)", "ABD": "ABD ()"}
     got = {r.currency: r.currency_name for r in tradable_labels(dim).collect()}
     assert got == {"ABC": "ABC (1000)", "ABD": "ABD ()"}
+
+
+def test_strict_dimension_load_fails_on_repeated_codes(spark, odd, sf01):
+    from fxloom.operators.currencies import DimensionError
+    from fxloom.plans.hourly import load_currency_dimension
+
+    assert load_currency_dimension(spark, sf01).count() == 40
+    with pytest.raises(DimensionError, match="XJI|GXQ"):
+        load_currency_dimension(spark, odd)
