@@ -85,3 +85,26 @@ def daily_tick_reconciliation(daily: DataFrame, ticks: DataFrame) -> DataFrame:
     rel = (F.col("close_tick").cast("double") - F.col("daily_rate").cast("double")) / F.col("daily_rate").cast("double")
     return out.select("day", "currency", "daily_rate", "close_tick",
                       F.when(F.col("close_tick").isNotNull(), rel).alias("rel_diff"))
+
+
+def fallback_share(ticks: DataFrame, daily: DataFrame) -> DataFrame:
+    """Where each currency's hourly series comes from, per UTC month.
+
+    ``n_observed``: hours with a close of their own; ``n_filled``: hours of
+    observed days filled from another hour's close; ``n_fallback``: hours taken
+    from daily rates on days without any tick. A long run of filled or
+    fallback hours points at a feed outage.
+    """
+    from fxloom.functions.clock import month_start
+    from fxloom.operators.series import daily_fallback_hours, fill_hours
+
+    closes = hourly_close(ticks)
+    observed = closes.select("currency", "date_hour", F.lit(True).alias("_own"))
+    filled = (fill_hours(closes).join(observed, ["currency", "date_hour"], "left")
+              .select("currency", "date_hour", F.when(F.col("_own"), "observed").otherwise("filled").alias("_kind")))
+    fallback = daily_fallback_hours(daily, ticks).select("currency", "date_hour", F.lit("fallback").alias("_kind"))
+    rows = filled.unionByName(fallback).where(F.col("currency").isNotNull())
+    return (rows.groupBy("currency", month_start("date_hour").alias("month"))
+            .agg(F.count(F.when(F.col("_kind") == "observed", 1)).alias("n_observed"),
+                 F.count(F.when(F.col("_kind") == "filled", 1)).alias("n_filled"),
+                 F.count(F.when(F.col("_kind") == "fallback", 1)).alias("n_fallback")))

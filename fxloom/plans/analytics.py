@@ -154,3 +154,8 @@ def approx_return_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
 def forecast_error_by_horizon(spark: SparkSession, root: str) -> DataFrame:
     t = RateTables(spark, root)
     return reports.forecast_error_by_horizon(t.rate_forecasts, t.rate_ticks)
+
+
+def fallback_share(spark: SparkSession, root: str) -> DataFrame:
+    t = RateTables(spark, root)
+    return quality.fallback_share(t.rate_ticks, t.daily_rates)

@@ -26,6 +26,6 @@ JOBS = {
         "tick_gap_runs", "stale_quotes", "duplicate_ticks_report", "daily_rate_conflicts", "forecast_accuracy",
         "daily_profit_by_currency", "cumulative_profit", "top_currencies_by_profit", "monthly_trading_summary",
         "net_exposure", "profit_drawdown", "forecast_vs_actual", "forecast_coverage", "forecast_rerun_conflicts",
-        "rate_at_forecast_issue", "hourly_forecast_alignment", "forecast_error_by_horizon"]},
+        "rate_at_forecast_issue", "hourly_forecast_alignment", "forecast_error_by_horizon", "fallback_share"]},
 }
 FEED_JOBS = {name: getattr(feed, name) for name in ["parse_snapshots", "normalize_quotes", "ingest_rejects"]}

@@ -52,3 +52,16 @@ def test_positions_follow_forecast_direction(spark, sf01):
     assert pos.where((F.col("rate_future") < F.col("rate_fact")) & (F.col("amount_cur") != -1_000_000)).count() == 0
     assert pos.where(~(F.col("rate_future") != F.col("rate_fact")).eqNullSafe(F.lit(True))
                      & (F.col("amount_cur") != 0)).count() == 0
+
+
+def test_fallback_share_adds_up(spark, odd):
+    from fxloom.operators import quality
+
+    t = RateTables(spark, odd)
+    share = quality.fallback_share(t.rate_ticks, t.daily_rates)
+    closes = series.hourly_close(t.rate_ticks)
+    days = closes.select("currency", F.to_date("date_hour")).distinct().count()
+    totals = share.agg(F.sum("n_observed"), F.sum("n_filled"), F.sum("n_fallback")).first()
+    assert totals[0] == closes.count()
+    assert totals[0] + totals[1] == 24 * days
+    assert totals[2] == series.daily_fallback_hours(t.daily_rates, t.rate_ticks).where("currency is not null").count()
