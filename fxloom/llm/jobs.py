@@ -2,15 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from fxloom.llm import block_names, mixing
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fxloom.llm import block_names, line_quality, mixing, packing, toxicity, url_rules
+
+#: Sites that are judged by rule; other pages are allowed.
+SITE_RULES = [
+    url_rules.Rule("org/", "allow"),
+    url_rules.Rule("example.org/es/", "block"),
+    url_rules.Rule("example.org/en/1", "block"),
+    url_rules.Rule("com/fr/", "allow"),
+    url_rules.Rule("com/de/", "block"),
+]
+#: Scores from here on count as label 1.
+ACCEPTED = 0.3
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def fold(doc_id: str, folds: int) -> Column:
+    """Fold of a document, from the CRC-32 of its id as text."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def _scores(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents with their groups of equal texts; the row with the largest id stays."""
     return block_names.exact_duplicates(_table(spark, root, "documents"))
@@ -19,3 +43,32 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources at weights 5, 2, 1 takes from each document."""
     return mixing.mixed_sources(_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens.
+
+    ``tokenizer`` is the JSON file of a byte-level BPE vocabulary; by default
+    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return packing.packed(_table(spark, root, "documents"), f.read())
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's URL judged by the site rules."""
+    return url_rules.judged_urls(_table(spark, root, "pages"), SITE_RULES)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four folds in five."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = line_quality.fit_quality(docs, _table(spark, root, "labels"), fold("doc_id", 5) != 0)
+    return _scores(line_quality.scored_quality(docs, model), fold("doc_id", 5) == 0)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three folds in four."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, _table(spark, root, "labels"), fold("doc_id", 4) != 2)
+    return _scores(toxicity.scored_toxicity(docs, model), fold("doc_id", 4) == 2)

@@ -96,46 +96,43 @@ def tokenized_pieces(docs: DataFrame, definition: str, capacity: int, end_id: in
                                   "part long, rank long")
 
 
-def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
     """Place ``counts[length]`` documents of each length into sequences of ``capacity``.
 
-    Returns runs ``(length, rank, sequence, each, offset)``: from ``rank`` on, documents
-    of this length go to ``sequence`` and those after it, ``each`` side by side from ``offset``.
+    Returns runs ``(length, rank, sequence, offset)``: from ``rank`` on, documents of
+    this length go to ``sequence`` and the ones after it, one each, at ``offset``.
     """
-    waiting = {n: c for n, c in counts.items() if c}
+    waiting = {length: n for length, n in sorted(counts.items(), reverse=True) if n}
     ranks: Counter = Counter()
     gaps: dict[int, list[tuple[int, int]]] = defaultdict(list)  # gap: runs of (first sequence, how many)
     runs, opened = [], 0
-
-    def place(length: int, gap: int, first: int, sequences: int, each: int) -> None:
-        runs.append((length, ranks[length], first, each, capacity - gap))
-        ranks[length] += sequences * each
-        waiting[length] -= sequences * each
-        if gap > each * length:
-            left[gap - each * length].append((first, sequences))
-
-    while any(waiting.values()):
-        left: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        sizes, placed = sorted(gaps), False
-        for length in sorted((n for n, c in waiting.items() if c), reverse=True):
+    while waiting:
+        shrunk: list[tuple[int, int, int]] = []
+        sizes = sorted(gaps)
+        for length in list(waiting):
             while waiting[length] and (at := bisect_left(sizes, length)) < len(sizes):
                 gap = sizes[at]
                 first, free = gaps[gap].pop()
-                each = min(gap // length, waiting[length])
-                used = min(free, waiting[length] // each)
-                place(length, gap, first, used, each)
-                placed = True
+                used = min(free, waiting[length])
+                runs.append((length, ranks[length], first, capacity - gap))
+                ranks[length] += used
+                waiting[length] -= used
+                shrunk.append((gap - length, first, used))
                 if free > used:
                     gaps[gap].append((first + used, free - used))
                 if not gaps[gap]:
                     del gaps[gap]
                     sizes.pop(at)
-        for gap, more in left.items():
-            gaps[gap] += more
-        if not placed:
-            # No gap holds any waiting document: start as many sequences as they need at the least.
-            long = sum(c for n, c in waiting.items() if 2 * n > capacity)
-            new = long or -(-sum(n * c for n, c in waiting.items()) // capacity)
+            if not waiting[length]:
+                del waiting[length]
+        for gap, first, n in shrunk:
+            if gap:
+                gaps[gap].append((first, n))
+        if waiting and not shrunk:
+            # No gap holds a waiting document. Those over half the capacity need a sequence each; for the others,
+            # start half of what they fill at the least, so that what is left finds gaps of many sizes.
+            alone = sum(n for length, n in waiting.items() if 2 * length > capacity)
+            new = alone or -(-sum(length * n for length, n in waiting.items()) // (2 * capacity))
             gaps[capacity].append((opened, new))
             opened += new
     return runs
@@ -154,7 +151,7 @@ def packed(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int =
     pieces = stored(tokenized_pieces(docs, definition, capacity, end_id, doc_id, text), "pieces")
     by_part = pieces.groupBy("length", "part").count()
     counts = {r["length"]: r["n"] for r in by_part.groupBy("length").agg(F.sum("count").alias("n")).collect()}
-    runs = np.array(sorted(best_fit(counts, capacity)), np.int64).reshape(-1, 5)
+    runs = np.array(sorted(best_fit(counts, capacity)), np.int64).reshape(-1, 4)
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     ranked = pieces.join(by_part.select("length", "part", before.alias("before")), ["length", "part"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("rank")).alias("rank"))
@@ -163,10 +160,9 @@ def packed(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int =
         keys = (runs[:, 0] << 44) + runs[:, 1]
         for batch in batches:
             length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
-            _, first, sequence, each, offset = runs[np.searchsorted(keys, (length << 44) + rank, "right") - 1].T
+            _, first, sequence, offset = runs[np.searchsorted(keys, (length << 44) + rank, "right") - 1].T
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(sequence + (rank - first) // each),
-                 pa.array(offset + (rank - first) % each * length)],
+                [*batch.columns[:5], pa.array(sequence + rank - first), pa.array(offset)],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
 
     kind = dict(ranked.dtypes)["doc_id"]
