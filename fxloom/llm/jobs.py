@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.llm import block_names, line_quality, mixing, packing, toxicity, url_rules
+from fxloom.llm import block_names, line_quality, mixing, packing, shingle_join, toxicity, url_rules
 
 #: Sites that are judged by rule; other pages are allowed.
 SITE_RULES = [
@@ -72,3 +72,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     model = toxicity.fit_toxicity(docs, _table(spark, root, "labels"), fold("doc_id", 4) != 2)
     return _scores(toxicity.scored_toxicity(docs, model), fold("doc_id", 4) == 2)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by near-duplicate text: at least 75 % of their five-word sequences in common."""
+    return shingle_join.near_duplicates(_table(spark, root, "documents"))
