@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.llm import block_names, line_quality, mixing, packing, shingle_join, toxicity, url_rules
+from fxloom.llm import block_names, line_quality, mixing, packing, shingle_join, toxicity, url_rules, vector_join
 
 #: Sites that are judged by rule; other pages are allowed.
 SITE_RULES = [
@@ -77,3 +77,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by near-duplicate text: at least 75 % of their five-word sequences in common."""
     return shingle_join.near_duplicates(_table(spark, root, "documents"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of one label linked by a cosine of 0.98 or more."""
+    return vector_join.near_vectors(_table(spark, root, "embeddings"))
