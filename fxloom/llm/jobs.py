@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.llm import block_names, line_quality, mixing, packing, shingle_join, toxicity, url_rules, vector_join
+from fxloom.llm import block_names, hidden_markov, line_quality, mixing, packing, shingle_join, toxicity, url_rules, vector_join
 
 #: Sites that are judged by rule; other pages are allowed.
 SITE_RULES = [
@@ -45,14 +45,19 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mixed_sources(_table(spark, root, "documents"))
 
 
-def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens.
+def packed_table(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """A table of documents packed into sequences of 2048 tokens.
 
     ``tokenizer`` is the JSON file of a byte-level BPE vocabulary; by default
     ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        return packing.packed(_table(spark, root, "documents"), f.read())
+        return packing.packed(docs, f.read())
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return packed_table(_table(spark, root, "documents"))
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +87,12 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Embeddings of one label linked by a cosine of 0.98 or more."""
     return vector_join.near_vectors(_table(spark, root, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a language model trained on six folds in seven."""
+    docs = _table(spark, root, "documents")
+    held_out = fold("doc_id", 7) == 2
+    scored = hidden_markov.text_probabilities(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
