@@ -138,18 +138,25 @@ def _similar(overlap: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (F.col("size_a") + F.col("size_b") - overlap)
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` that are similar: sizes first, then bitmaps, then the sets themselves."""
+def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, percent: int,
+           frequent: np.ndarray) -> DataFrame:
+    """Those of the pairs ``a, b`` that are similar: sizes first, then bitmaps, then the sets themselves.
+
+    Only texts of pairs that pass the first two are read again for their sets.
+    """
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select([F.col(c).alias(name if c == "key" else f"{c}_{name}") for c in table.columns])
 
-    sized = pairs.join(side(nodes, "a"), "a").join(side(nodes, "b"), "b")
+    marks = nodes.drop("doc_id")
+    sized = pairs.join(side(marks, "a"), "a").join(side(marks, "b"), "b")
     # Members that only one set has flip its bits, so differing bits are at most the members not in common.
     differing = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, n: total + n)
-    likely = (sized.where(_similar(F.least("size_a", "size_b"), percent))
-              .where(_similar(F.floor((F.col("size_a") + F.col("size_b") - differing) / 2), percent))
-              .select("a", "b", "size_a", "size_b"))
+    likely = stored(sized.where(_similar(F.least("size_a", "size_b"), percent))
+                    .where(_similar(F.floor((F.col("size_a") + F.col("size_b") - differing) / 2), percent))
+                    .select("a", "b", "size_a", "size_b"), "likely-pairs")
+    keys = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    sets = stored(_sets(texts, n, frequent, nodes.join(keys, "key", "left_semi")), "shingle-sets")
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +169,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) ->
     compared = likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b").select(
         "a", "b", "size_a", "size_b", "members_a", "members_b")
     return (compared.mapInArrow(intersect, "a long, b long, size_a long, size_b long, common long")
-            .where(_similar(F.col("common"), percent)).select("a", "b"))
+            .where(_similar(F.col("common"), percent)).select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, doc_id: str = "doc_id",
@@ -187,11 +194,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, doc_id: str
                     .where("before != key or after != key").select("gram", "key", "size", "before"), "shared-shingles")
     nodes = stored(table.join(shared.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
         F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.min("doc_id").alias("doc_id")), "nodes")
-    sets = stored(_sets(texts, n, frequent, nodes).dropDuplicates(["key"]), "shingle-sets")
-    nodes = nodes.drop("doc_id")
 
     near = shared.where("before != key").select(F.col("key").alias("a"), F.col("before").alias("b")).distinct()
-    links = stored(_links(near, nodes, sets, percent), "shingle-links")
+    links = stored(_links(near, nodes, texts, n, percent, frequent), "shingle-links")
     groups = components(links)
 
     # A pair within one group cannot change the groups, so only n-grams that join several groups are left.
@@ -203,7 +208,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, doc_id: str
     pairs = (rest.join(other, "gram").where("group < other_group")
              .where(100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
              .select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct())
-    groups = components(links.unionByName(_links(pairs, nodes, sets, percent)))
+    groups = components(links.unionByName(_links(pairs, nodes, texts, n, percent, frequent)))
 
     members = (table.where("size > 0").select("doc_id", "size", "key")
                .join(groups, F.col("key") == F.col("node"), "left")
