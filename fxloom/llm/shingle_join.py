@@ -7,8 +7,8 @@ tile a hashed bitmap per set bounds the overlap from above by counting bits, and
 what passes is intersected exactly.
 
 Frequent n-grams come last in the order, so passages that many documents share
-rarely open a tile. In a tile, neighbours by size are compared first; what they
-link falls into groups, and only pairs of different groups remain to be compared.
+rarely open a tile. Each set is first compared with the most similar of those next
+to it in its tiles, ordered by size; what is linked falls into groups, and only pairs of different groups remain to be compared.
 A group of thousands of copies therefore costs about one comparison per copy.
 """
 
@@ -25,7 +25,7 @@ from fxloom.llm.components import components
 from fxloom.llm.store import stored
 from fxloom.llm.words import WordHasher, mixed, text_batches
 
-#: Bits of a set's bitmap, of the count table of n-grams, and of the filter of texts worth reading again.
+#: Least bits of a set's bitmap (larger sets have more), and address bits of the count table of n-grams, and of the filter of texts worth reading again.
 BITMAP, COUNTED, FILTERED = 1024, 20, 24
 
 
@@ -93,7 +93,8 @@ def _prefixes(texts: DataFrame, n: int, percent: int, frequent: np.ndarray) -> D
             for found in reader.sets(batch.column("text")):
                 keys.append(set_key(found))
                 sizes.append(len(found))
-                odd = np.bincount((found & np.uint64(BITMAP - 1)).astype(np.int64), minlength=BITMAP) & 1
+                bits = max(BITMAP, 1 << (len(found) - 1).bit_length()) if len(found) else BITMAP
+                odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                 maps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 # A similar set holds at least percent % of this one, so all but that many may come before the first
                 # n-gram that both have.
@@ -138,23 +139,34 @@ def _similar(overlap: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (F.col("size_a") + F.col("size_b") - overlap)
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, percent: int,
-           frequent: np.ndarray) -> DataFrame:
-    """Those of the pairs ``a, b`` that are similar: sizes first, then bitmaps, then the sets themselves.
+def _side(table: DataFrame, name: str) -> DataFrame:
+    return table.select([F.col(c).alias(name if c == "key" else f"{c}_{name}") for c in table.columns])
+
+
+def _folded(bitmap: str, other: str) -> Column:
+    """``bitmap``, with its halves laid over each other if it is longer than ``other``."""
+    half = F.size(other)
+    return F.when(F.size(bitmap) > half, F.zip_with(F.slice(bitmap, 1, half), F.slice(bitmap, half + 1, half),
+                                                    lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bitmap))
 
-    Only texts of pairs that pass the first two are read again for their sets.
-    """
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select([F.col(c).alias(name if c == "key" else f"{c}_{name}") for c in table.columns])
 
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` that may be similar by their sizes and bitmaps, with the bits they ``differ`` in."""
     marks = nodes.drop("doc_id")
-    sized = pairs.join(side(marks, "a"), "a").join(side(marks, "b"), "b")
     # Members that only one set has flip its bits, so differing bits are at most the members not in common.
-    differing = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                            F.lit(0), lambda total, n: total + n)
-    likely = stored(sized.where(_similar(F.least("size_a", "size_b"), percent))
-                    .where(_similar(F.floor((F.col("size_a") + F.col("size_b") - differing) / 2), percent))
-                    .select("a", "b", "size_a", "size_b"), "likely-pairs")
+    flipped = F.zip_with(_folded("bitmap_a", "bitmap_b"), _folded("bitmap_b", "bitmap_a"),
+                         lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    bits = F.aggregate(flipped, F.lit(0), lambda total, n: total + n)
+    return (pairs.join(_side(marks, "a"), "a").join(_side(marks, "b"), "b")
+            .where(_similar(F.least("size_a", "size_b"), percent)).withColumn("differ", bits)
+            .where(_similar(F.floor((F.col("size_a") + F.col("size_b") - F.col("differ")) / 2), percent))
+            .select("a", "b", "size_a", "size_b", "differ"))
+
+
+def _links(likely: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, percent: int,
+           frequent: np.ndarray) -> DataFrame:
+    """Those of the likely pairs that are similar. Only their texts are read again."""
+    likely = stored(likely.drop("differ"), "likely-pairs")
     keys = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     sets = stored(_sets(texts, n, frequent, nodes.join(keys, "key", "left_semi")), "shingle-sets")
 
@@ -166,7 +178,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, percent
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(common, pa.int64())],
                                              ["a", "b", "size_a", "size_b", "common"])
 
-    compared = likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b").select(
+    compared = likely.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").select(
         "a", "b", "size_a", "size_b", "members_a", "members_b")
     return (compared.mapInArrow(intersect, "a long, b long, size_a long, size_b long, common long")
             .where(_similar(F.col("common"), percent)).select("a", "b").distinct())
@@ -195,7 +207,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, doc_id: str
     nodes = stored(table.join(shared.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
         F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.min("doc_id").alias("doc_id")), "nodes")
 
-    near = shared.where("before != key").select(F.col("key").alias("a"), F.col("before").alias("b")).distinct()
+    # First each set with the most similar one by bitmap of those next to it: that groups copies at one comparison each.
+    beside = shared.where("before != key").select(F.col("key").alias("a"), F.col("before").alias("b")).distinct()
+    nearest = F.min(F.struct("differ", "b", "size_a", "size_b")).alias("best")
+    near = _likely(beside, nodes, percent).groupBy("a").agg(nearest).select("a", "best.*")
     links = stored(_links(near, nodes, texts, n, percent, frequent), "shingle-links")
     groups = components(links)
 
@@ -208,7 +223,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, doc_id: str
     pairs = (rest.join(other, "gram").where("group < other_group")
              .where(100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
              .select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct())
-    groups = components(links.unionByName(_links(pairs, nodes, texts, n, percent, frequent)))
+    others = _links(_likely(pairs, nodes, percent), nodes, texts, n, percent, frequent)
+    groups = components(links.unionByName(others))
 
     members = (table.where("size > 0").select("doc_id", "size", "key")
                .join(groups, F.col("key") == F.col("node"), "left")
