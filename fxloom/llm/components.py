@@ -15,10 +15,10 @@ def _to_smallest(links: DataFrame, centre: str, other: str) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Smallest id reachable from every linked id.
+    """Smallest id reachable from every linked id but the smallest ones themselves.
 
-    ``links`` holds pairs ``a, b`` in any order; the result has ``node`` and
-    ``component`` for every id that is linked to another. Links are drawn to ever
+    ``links`` holds pairs ``a, b`` in any order; the result has ``node`` and its
+    ``component``. Links are drawn to ever
     smaller neighbours, first those to larger ids and then those to smaller ones,
     until each component is a star around its smallest id. That takes a number of
     rounds that grows with the logarithm of the longest chain.
