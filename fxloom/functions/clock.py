@@ -78,6 +78,11 @@ def as_utc(value: datetime | date | str) -> datetime:
     return datetime(value.year, value.month, value.day, tzinfo=timezone.utc)
 
 
+def from_micros(value: int) -> datetime:
+    """Aware UTC datetime of collected epoch microseconds, whatever the machine's time zone."""
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=value)
+
+
 def minus_one_month(value: datetime) -> datetime:
     """Same time one calendar month earlier; the day is clamped to the month's end."""
     year, month = (value.year, value.month - 1) if value.month > 1 else (value.year - 1, 12)

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxloom import schemas
 
 # Accepted spellings of response.date: a bare calendar date, or a date-time
 # with seconds optional, up to six fraction digits and a zone of Z or +hh:mm.
-DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-DATE_TIME_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})$"
+DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+DATE_TIME_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})\z"
 
 # Reasons a record is refused, in the order they are checked.
 RECORD_REASONS = ("null_value", "not_json", "no_rates", "bad_date", "bad_quote")
@@ -34,9 +35,26 @@ def iso_time(text: Column) -> Column:
     return candidate.try_cast("timestamp")
 
 
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def only_document(text: Column, schema: T.DataType) -> Column:
+    """The one JSON object that the whole text consists of; NULL if it holds anything else.
+
+    Read as an array's only element, so text after the object makes it invalid.
+    """
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
+    return F.when(F.is_valid_utf8(text) & (F.size(read) == 1), F.get(read, F.lit(0)))
+
+
 def decode(value: Column) -> Column:
     """The snapshot document of a binary or string payload, as a struct (NULL if not JSON)."""
-    return F.from_json(value.cast("string"), schemas.SNAPSHOT)
+    return only_document(value.cast("string"), schemas.SNAPSHOT)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the payload text is one JSON object and nothing else."""
+    return only_document(text, T.MapType(T.StringType(), T.StringType())).isNotNull()
 
 
 def rates_is_object(text: Column) -> Column:
@@ -80,7 +98,7 @@ def snapshot_columns(doc: Column, value: Column) -> dict[str, Column]:
     quotes_ok = rates.isNotNull() & ~F.exists(F.map_values(rates), lambda q: F.isnan(q))
     accepted = value.isNotNull() & response.isNotNull() & when.isNotNull() & quotes_ok
     reason = (F.when(value.isNull(), F.lit("null_value"))
-              .when(F.json_object_keys(text).isNull(), F.lit("not_json"))
+              .when(~is_json_object(text), F.lit("not_json"))
               .when(response.isNull() | (rates.isNull() & ~rates_is_object(text)), F.lit("no_rates"))
               .when(when.isNull(), F.lit("bad_date"))
               .when(~quotes_ok, F.lit("bad_quote")))
@@ -102,9 +120,9 @@ def rate_from_quote(quote: Column, scale: Column) -> Column:
 def quote_reason(quote: Column, rate: Column) -> Column:
     """Why a tradable quote is refused: zero_quote, rate_overflow, or NULL when it is kept."""
     return (F.when(quote == 0, F.lit("zero_quote"))
-            .when(rate >= F.lit(float(RATE_LIMIT)), F.lit("rate_overflow")))
+            .when(F.abs(rate) >= F.lit(float(RATE_LIMIT)), F.lit("rate_overflow")))
 
 
 def stored_rate(rate: Column) -> Column:
-    """The rate as stored: decimal(13,8)."""
-    return rate.cast(schemas.DECIMAL_RATE)
+    """The rate as stored: decimal(13,8); NULL if it does not fit."""
+    return rate.try_cast(schemas.DECIMAL_RATE)

@@ -72,7 +72,7 @@ def tradable_labels(dim: DataFrame, compat: bool = False) -> DataFrame:
     return _first_by_id(tradable(dim), currency_name=label(F.col("currency"), F.col("scale"), compat))
 
 
-CODE_PATTERN = "^[A-Z]{3}$"
+CODE_PATTERN = r"^[A-Z]{3}\z"
 
 
 def dimension_problems(dim: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The hourly trading cycle as one job.
 
-1. Ingest: normalize the topic records published since the previous cycle
-   (``since``, one hour before ``as_of`` by default) and append the ticks the
-   tick table does not hold yet; stored ticks are compared only from the
-   earliest new snapshot on, so the step costs one hour of input, not history.
+1. Ingest: normalize the topic records published since the position that the
+   previous cycle left in ``workspace`` (or since ``since``) and append the ticks
+   the tick table does not hold yet. A skipped cycle loses nothing. Stored ticks
+   are compared only from the earliest new snapshot on.
 2. Rebuild the hourly mart at ``as_of`` over the extended ticks.
 3. Train the shared tree on it and append the next hour's forecasts.
 4. Refresh the deals backtest over the extended ticks and forecasts.
@@ -15,12 +15,12 @@ more than one step is checkpointed once.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.functions.clock import as_utc, ts_lit
+from fxloom.functions.clock import as_utc, from_micros, ts_lit
 from fxloom.operators import deals as deal_ops
 from fxloom.operators import forecast, tick_store
 from fxloom.operators.snapshots import ticks_from_messages
@@ -28,6 +28,7 @@ from fxloom.plans.hourly import DEFAULT_AS_OF, VIEW, hourly_rates
 from fxloom.session import cut_lineage, fresh_dir
 from fxloom.sources.sinks import append_table
 from fxloom.sources.tables import RateTables
+from fxloom.streaming import changelog
 
 
 def trading_cycle(spark: SparkSession, root: str, as_of: datetime | str = DEFAULT_AS_OF,
@@ -35,15 +36,21 @@ def trading_cycle(spark: SparkSession, root: str, as_of: datetime | str = DEFAUL
                   lot: int = deal_ops.LOT) -> DataFrame:
     """Run one cycle at ``as_of``; returns the refreshed deals backtest (also the view ``deals_mart``)."""
     moment = as_utc(as_of)
-    start = as_utc(since) if since is not None else moment - timedelta(hours=1)
     ws = workspace or fresh_dir(spark, "trading_cycle")
     t = RateTables(spark, root)
     dim = t.currency_dim
 
-    published = t.rate_messages.where((F.col("timestamp") > ts_lit(start)) & (F.col("timestamp") <= ts_lit(moment)))
+    # A cycle goes on where the last one in this workspace stopped; the first takes all records so far.
+    positions = changelog.read_all(spark, f"{ws}/positions", "published_until timestamp")
+    reached = positions.agg(F.unix_micros(F.max("published_until"))).first()[0]
+    start = as_utc(since) if since is not None else None if reached is None else from_micros(reached)
+    published = t.rate_messages.where(F.col("timestamp") <= ts_lit(moment))
+    if start is not None:
+        published = published.where(F.col("timestamp") > ts_lit(start))
     incoming = cut_lineage(ticks_from_messages(published, dim))
-    earliest = incoming.agg(F.min("datetime")).first()[0]
-    stored = t.rate_ticks if earliest is None else t.rate_ticks.where(F.col("datetime") >= F.lit(earliest))
+    earliest = incoming.agg(F.unix_micros(F.min("datetime"))).first()[0]
+    stored = t.rate_ticks if earliest is None else t.rate_ticks.where(
+        F.col("datetime") >= ts_lit(from_micros(earliest)))
     append_table(tick_store.new_ticks(stored, incoming), f"{ws}/new_ticks")
     ticks = t.rate_ticks.select(*tick_store.KEY).unionByName(spark.read.parquet(f"{ws}/new_ticks"))
 
@@ -54,6 +61,8 @@ def trading_cycle(spark: SparkSession, root: str, as_of: datetime | str = DEFAUL
     append_table(issued, f"{ws}/new_forecasts")
     forecasts = t.rate_forecasts.unionByName(spark.read.parquet(f"{ws}/new_forecasts"))
 
+    append_table(spark.range(1).select(ts_lit(moment).alias("published_until")), f"{ws}/positions")
+
     result = deal_ops.deals(ticks, forecasts, dim, lot=lot)
     result.createOrReplaceTempView("deals_mart")
     return result
