@@ -44,7 +44,9 @@ def only_document(text: Column, schema: T.DataType) -> Column:
     Read as an array's only element, so text after the object makes it invalid.
     """
     read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
-    return F.when(F.is_valid_utf8(text) & (F.size(read) == 1), F.get(read, F.lit(0)))
+    # The lambda names the parsed array twice but parses once.
+    single = F.transform(F.array(read), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.when(F.is_valid_utf8(text), F.get(single, F.lit(0)))
 
 
 def decode(value: Column) -> Column:
@@ -87,6 +89,11 @@ def last_value_per_key(rates: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(kept)).otherwise(rates)
 
 
+def text_only(value: Column) -> Column:
+    """The text of a JSON value; NULL if the value is not text."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def snapshot_columns(doc: Column, value: Column) -> dict[str, Column]:
     """Named columns describing one payload from its decoded ``doc``: time, base, rates,
     accepted and the reason a refused record is refused."""
@@ -104,7 +111,7 @@ def snapshot_columns(doc: Column, value: Column) -> dict[str, Column]:
               .when(~quotes_ok, F.lit("bad_quote")))
     return {
         "snapshot_time": F.when(accepted, when),
-        "base": F.when(accepted, response.getField("base")),
+        "base": F.when(accepted, text_only(response.getField("base"))),
         "rates": F.when(accepted, rates),
         "accepted": accepted,
         "reason": F.when(~accepted, reason),

@@ -96,13 +96,13 @@ def fallback_share(ticks: DataFrame, daily: DataFrame) -> DataFrame:
     fallback hours points at a feed outage.
     """
     from fxloom.functions.clock import month_start
-    from fxloom.operators.series import daily_fallback_hours, fill_hours
+    from fxloom.operators.series import close_days, daily_fallback_hours, fill_hours
 
     closes = hourly_close(ticks)
-    observed = closes.select("currency", "date_hour", F.lit(True).alias("_own"))
-    filled = (fill_hours(closes).join(observed, ["currency", "date_hour"], "left")
-              .select("currency", "date_hour", F.when(F.col("_own"), "observed").otherwise("filled").alias("_kind")))
-    fallback = daily_fallback_hours(daily, ticks).select("currency", "date_hour", F.lit("fallback").alias("_kind"))
+    own = F.col("date_hour") == F.col("source_hour")
+    filled = (fill_hours(closes, with_source=True)
+              .select("currency", "date_hour", F.when(own, "observed").otherwise("filled").alias("_kind")))
+    fallback = daily_fallback_hours(daily, close_days(closes)).select("currency", "date_hour", F.lit("fallback").alias("_kind"))
     rows = filled.unionByName(fallback).where(F.col("currency").isNotNull())
     return (rows.groupBy("currency", month_start("date_hour").alias("month"))
             .agg(F.count(F.when(F.col("_kind") == "observed", 1)).alias("n_observed"),

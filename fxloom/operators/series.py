@@ -116,20 +116,31 @@ def tick_days(ticks: DataFrame) -> DataFrame:
     return valid_ticks(ticks).select(day_start("datetime").alias("day")).distinct()
 
 
+def close_days(closes: DataFrame) -> DataFrame:
+    """The same days as ``tick_days``, from the hourly closes of those ticks.
+
+    Every close has an hour, so neither the condition nor the default changes a row. They
+    keep Spark from pruning the rate or adding a filter here: this use of the closes then
+    equals others in a query, and the ticks are scanned once for all.
+    """
+    known = closes.where(F.col("date_hour").isNotNull() | F.col("rate").isNotNull())
+    return known.select(F.coalesce(day_start("date_hour"), F.timestamp_seconds(F.lit(0))).alias("day")).distinct()
+
+
 def days_without_ticks(daily: DataFrame, ticks: DataFrame) -> DataFrame:
     """``date``: distinct days of the daily table on which no currency has a tick."""
     days = daily.where(F.col("date").isNotNull()).select(day_start("date").alias("day")).distinct()
     return days.join(tick_days(ticks), "day", "left_anti").select(F.col("day").alias("date"))
 
 
-def daily_fallback_hours(daily: DataFrame, ticks: DataFrame, with_source: bool = False) -> DataFrame:
+def daily_fallback_hours(daily: DataFrame, days: DataFrame, with_source: bool = False) -> DataFrame:
     """``date_hour, currency, rate``: 24 equal hours per daily row on days without any tick.
 
-    The anti-join input is the distinct tick days, one row per day, so it stays
+    ``days`` are the days with ticks (``tick_days`` or ``close_days``), one row per day, so it stays
     small however many ticks there are and Spark can broadcast it.
     """
     rows = daily.where(F.col("date").isNotNull()).withColumn("day", day_start("date"))
-    kept = rows.join(tick_days(ticks), "day", "left_anti")
+    kept = rows.join(days, "day", "left_anti")
     # A daily rate is the day's close, so it is known from the day's last hour.
     extra = [add_hours("day", 23).alias("source_hour")] if with_source else []
     return kept.select(

@@ -80,13 +80,14 @@ def heavy_hitter_unknown_codes(spark: SparkSession, root: str, k: int = 10) -> D
 
 
 def publish_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Relay landed payloads as key/value records, in (partition, offset) order.
+    """Publish landed payloads to ``target`` as key/value records, in (partition, offset) order.
 
-    With a ``target`` the records are also written there (see ``fxloom.sources.topic``).
+    ``target`` is a Kafka topic or a folder (see ``fxloom.sources.topic``), by default a new
+    folder under the checkpoint root. Returns the published records.
     """
+    from fxloom.session import fresh_dir
     from fxloom.sources import topic
 
     records = snapshots.snapshot_records(RateTables(spark, root).rate_messages)
-    if target:
-        topic.write_records(records, target)
+    topic.write_records(records, target or fresh_dir(spark, "published_snapshots"))
     return records.orderBy("partition", "offset").select("key", "value")

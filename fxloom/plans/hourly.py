@@ -35,8 +35,9 @@ def hourly_rates(ticks: DataFrame, daily: DataFrame, forecasts: DataFrame, dim:
     in_days = lambda c: (F.col(c) >= ts_lit(first_day)) & (F.col(c) < ts_lit(after_last_day))
     ticks_w = ticks.where(in_days("datetime"))
     daily_w = daily.where(in_days("date"))
-    filled = series.fill_hours(series.hourly_close(ticks_w))
-    fallback = series.daily_fallback_hours(daily_w, ticks_w)
+    closes = series.hourly_close(ticks_w)
+    filled = series.fill_hours(closes)
+    fallback = series.daily_fallback_hours(daily_w, series.close_days(closes))
     hours = (filled.unionByName(fallback)
              .where(F.col("date_hour").between(ts_lit(lower), ts_lit(upper))))
     # A winner counts for a mart hour through its target or its issue hour;
@@ -70,7 +71,7 @@ def days_without_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_fallback_hours(spark: SparkSession, root: str) -> DataFrame:
     t = RateTables(spark, root)
-    return series.daily_fallback_hours(t.daily_rates, t.rate_ticks)
+    return series.daily_fallback_hours(t.daily_rates, series.tick_days(t.rate_ticks))
 
 
 def hourly_close(spark: SparkSession, root: str) -> DataFrame:

@@ -63,7 +63,8 @@ SNAPSHOT = T.StructType([
     ])),
     T.StructField("response", T.StructType([
         T.StructField("date", T.StringType()),
-        T.StructField("base", T.StringType()),
+        # Any JSON value, so that text can be told from a number or an object.
+        T.StructField("base", T.VariantType()),
         T.StructField("rates", T.MapType(T.StringType(), T.FloatType())),
     ])),
 ])

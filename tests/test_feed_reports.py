@@ -1,7 +1,7 @@
 import math
 from collections import Counter, defaultdict
 
-
+import pyarrow.parquet as pq
 import pytest
 
 from fxloom.plans import analytics, feed
@@ -57,6 +57,16 @@ def test_publish_snapshots(spark, root):
             assert r.key is None
 
 
+def test_published_records_are_in_the_target_in_order(spark, root, tmp_path):
+    target = str(tmp_path / "topic")
+    returned = [(r.key, r.value) for r in feed.publish_snapshots(spark, root, target).collect()]
+    files = sorted((tmp_path / "topic").glob("part-*.parquet"))
+    written = [r for f in files for r in pq.read_table(f).to_pylist()]
+    places = [(r["partition"], r["offset"]) for r in written]
+    assert places == sorted(places)
+    assert Counter((r["key"], r["value"]) for r in written) == Counter((k and bytes(k), bytes(v)) for k, v in returned)
+
+
 def test_approx_publish_delay_quantiles(spark, root):
     delays = defaultdict(list)
     for _, _, value, ts in _records(root):

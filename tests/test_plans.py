@@ -29,3 +29,11 @@ def test_mart_scans_are_pruned(spark, sf01):
     assert re.search(r"DataFilters: \[\(datetime#\d+ >= 2024-01-29 00:00:00\)", plan)
     assert re.search(r"DataFilters: \[\(date#\d+ >= 2024-01-29 00:00:00\)", plan)
     assert "CartesianProduct" not in plan and "EvalPython" not in plan
+
+
+def test_mart_scans_ticks_once(spark, sf001):
+    df = hourly.hourly_rates_mart(spark, sf001)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line and "rate_ticks" in line]
+    assert len(scans) == 1

@@ -64,4 +64,4 @@ def test_fallback_share_adds_up(spark, odd):
     totals = share.agg(F.sum("n_observed"), F.sum("n_filled"), F.sum("n_fallback")).first()
     assert totals[0] == closes.count()
     assert totals[0] + totals[1] == 24 * days
-    assert totals[2] == series.daily_fallback_hours(t.daily_rates, t.rate_ticks).where("currency is not null").count()
+    assert totals[2] == series.daily_fallback_hours(t.daily_rates, series.tick_days(t.rate_ticks)).where("currency is not null").count()

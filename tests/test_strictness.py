@@ -27,6 +27,18 @@ def test_only_valid_documents_are_accepted(spark, value, reason):
     assert row.reason == reason
 
 
+@pytest.mark.parametrize("base, text", [
+    ('"AAA"', "AAA"), ('"5"', "5"), ("5", None), ("null", None), ("true", None), ('{"a": 1}', None), ('["A"]', None),
+    ('{"a": 1, "a": 2}', None), ('""', ""),
+])
+def test_only_a_text_base_is_returned(spark, base, text):
+    value = (GOOD % "1.5").replace('"AAA"', base).encode()
+    columns = snapshot_columns(decode(F.col("value")), F.col("value"))
+    row = spark.createDataFrame([(bytearray(value),)], "value binary").select(columns["accepted"].alias("ok"),
+                                                                             columns["base"].alias("base")).first()
+    assert tuple(row) == (True, text)
+
+
 def test_large_negative_rate_is_refused_not_raised(spark):
     row = spark.createDataFrame([(-0.000001, 1)], "quote float, scale int").select(
         rate_from_quote(F.col("quote"), F.col("scale")).alias("rate"), "quote").select(
