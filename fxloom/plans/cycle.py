@@ -1,9 +1,10 @@
 """The hourly trading cycle as one job.
 
-1. Ingest: normalize the topic records published since the position that the
-   previous cycle left in ``workspace`` (or since ``since``) and append the ticks
-   the tick table does not hold yet. A skipped cycle loses nothing. Stored ticks
-   are compared only from the earliest new snapshot on.
+1. Ingest: normalize the topic records up to ``as_of`` that no cycle in
+   ``workspace`` has read (or those since ``since``) and append the ticks that are
+   not stored yet. Each cycle leaves the last offset of every topic partition, so
+   neither a skipped cycle nor a record that lands late loses anything. Stored
+   ticks are compared only from the earliest new snapshot on.
 2. Rebuild the hourly mart at ``as_of`` over the extended ticks.
 3. Train the shared tree on it and append the next hour's forecasts.
 4. Refresh the deals backtest over the extended ticks and forecasts.
@@ -31,6 +32,18 @@ from fxloom.sources.tables import RateTables
 from fxloom.streaming import changelog
 
 
+def _unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records that the cycle with the latest ``published_until`` has not read.
+
+    It read what had landed by then and was published in time. Publish times need not
+    follow the offsets, so a record counts as read only if both of its values say so.
+    """
+    last = positions.groupBy("partition").agg(F.max(F.struct("published_until", "offset")).alias("_last"))
+    is_read = (F.col("offset") <= F.col("_last.offset")) & (F.col("timestamp") <= F.col("_last.published_until"))
+    return (messages.join(F.broadcast(last), "partition", "left")
+            .where(~F.coalesce(is_read, F.lit(False))).select(*messages.columns))
+
+
 def trading_cycle(spark: SparkSession, root: str, as_of: datetime | str = DEFAULT_AS_OF,
                   since: datetime | str | None = None, workspace: str | None = None,
                   lot: int = deal_ops.LOT) -> DataFrame:
@@ -40,17 +53,22 @@ def trading_cycle(spark: SparkSession, root: str, as_of: datetime | str = DEFAUL
     t = RateTables(spark, root)
     dim = t.currency_dim
 
-    # A cycle goes on where the last one in this workspace stopped; the first takes all records so far.
-    positions = changelog.read_all(spark, f"{ws}/positions", "published_until timestamp")
-    reached = positions.agg(F.unix_micros(F.max("published_until"))).first()[0]
-    start = as_utc(since) if since is not None else None if reached is None else from_micros(reached)
-    published = t.rate_messages.where(F.col("timestamp") <= ts_lit(moment))
-    if start is not None:
-        published = published.where(F.col("timestamp") > ts_lit(start))
+    # One frame, so that the offsets kept at the end are those of the files read here.
+    messages = t.rate_messages
+    landed = cut_lineage(messages.groupBy("partition").agg(F.max("offset").alias("offset")))
+    published = messages.where(F.col("timestamp") <= ts_lit(moment))
+    if since is not None:
+        published = published.where(F.col("timestamp") > ts_lit(as_utc(since)))
+    else:
+        published = _unread(published, changelog.read_all(
+            spark, f"{ws}/offsets", "partition int, offset bigint, published_until timestamp"))
     incoming = cut_lineage(ticks_from_messages(published, dim))
     earliest = incoming.agg(F.unix_micros(F.min("datetime"))).first()[0]
-    stored = t.rate_ticks if earliest is None else t.rate_ticks.where(
-        F.col("datetime") >= ts_lit(from_micros(earliest)))
+    # A late record can repeat ticks that an earlier cycle added.
+    added = changelog.read_all(spark, f"{ws}/new_ticks", "datetime timestamp, currency string, rate decimal(13,8)")
+    stored = t.rate_ticks.select(*tick_store.KEY).unionByName(added.select(*tick_store.KEY))
+    if earliest is not None:
+        stored = stored.where(F.col("datetime") >= ts_lit(from_micros(earliest)))
     append_table(tick_store.new_ticks(stored, incoming), f"{ws}/new_ticks")
     ticks = t.rate_ticks.select(*tick_store.KEY).unionByName(spark.read.parquet(f"{ws}/new_ticks"))
 
@@ -61,7 +79,7 @@ def trading_cycle(spark: SparkSession, root: str, as_of: datetime | str = DEFAUL
     append_table(issued, f"{ws}/new_forecasts")
     forecasts = t.rate_forecasts.unionByName(spark.read.parquet(f"{ws}/new_forecasts"))
 
-    append_table(spark.range(1).select(ts_lit(moment).alias("published_until")), f"{ws}/positions")
+    append_table(landed.withColumn("published_until", ts_lit(moment)), f"{ws}/offsets")
 
     result = deal_ops.deals(ticks, forecasts, dim, lot=lot)
     result.createOrReplaceTempView("deals_mart")

@@ -1,5 +1,7 @@
 """Input that must be refused without stopping a job, and reads that must not hide losses."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +69,24 @@ def test_cycle_after_a_skipped_one_takes_all_records(spark, sf001, tmp_path):
     trading_cycle(spark, sf001, as_of="2024-02-28T15:30:00Z", workspace=once)
     stepped, whole = (spark.read.parquet(f"{w}/new_ticks").select("datetime", "currency", "rate") for w in (steps, once))
     assert stepped.exceptAll(whole).count() == whole.exceptAll(stepped).count() == 0
+
+
+def test_cycle_reads_records_that_land_late(spark, sf001, tmp_path):
+    root, steps, once = tmp_path / "tables", str(tmp_path / "steps"), str(tmp_path / "once")
+    root.mkdir()
+    for table in Path(sf001).glob("*.parquet"):
+        if table.name != "rate_messages.parquet":
+            (root / table.name).symlink_to(table)
+    messages = spark.read.parquet(f"{sf001}/rate_messages.parquet").where("timestamp <= '2024-02-28T15:30:00Z'")
+    is_late = F.col("offset") % 3 == 0
+    target = str(root / "rate_messages.parquet")
+    messages.where(~is_late).write.parquet(target)
+    trading_cycle(spark, str(root), as_of="2024-02-28T10:30:00Z", workspace=steps)
+    # Published before the first cycle, landed after it; one record in six comes a second time.
+    late = messages.where(is_late | (F.col("offset") % 6 == 1)).withColumn("offset", F.col("offset") + 10_000_000)
+    late.write.mode("append").parquet(target)
+    trading_cycle(spark, str(root), as_of="2024-02-28T15:30:00Z", workspace=steps)
+    trading_cycle(spark, str(root), as_of="2024-02-28T15:30:00Z", workspace=once)
+    stepped, whole = (spark.read.parquet(f"{w}/new_ticks").select("datetime", "currency", "rate") for w in (steps, once))
+    assert whole.count() > 0
+    assert stepped.exceptAll(whole).count() == whole.exceptAll(stepped).count() == 0
