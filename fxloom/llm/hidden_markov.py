@@ -3,10 +3,11 @@
 A few latent states emit word classes, and each class emits its words in
 proportion to their counts. The most frequent words are classes of their own, the
 others share classes by their endings, so the parameters have a fixed size while
-the word counts grow with the corpus. Baum-Welch trains the states: every task
-counts the expected transitions and emissions of its texts, and the sums over all
-training texts give the next parameters. The scaled forward recursion then gives
-the exact probability of each whole text.
+the word counts grow with the corpus. Baum-Welch trains the states from a seeded
+random start: every task counts the expected transitions and emissions of its
+texts, and the sums over all training texts give the next parameters, until the
+likelihood settles. The scaled forward recursion then gives the exact probability
+of each whole text.
 """
 
 from __future__ import annotations
@@ -62,34 +63,54 @@ class Model:
     emits: np.ndarray
 
     def forward(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scaled forward values and their scales per position, and the log probability of each text.
-
-        Texts advance together, longest first.
-        """
-        order, starts, live = _plan(first)
-        ahead, scale = np.empty((len(classes), len(self.start))), np.empty(len(classes))
-        now = np.tile(self.start, (len(starts), 1))
-        for step, n in enumerate(live):
-            at = starts[:n] + step
-            now = (now[:n] @ self.moves if step else now[:n]) * self.emits[classes[at]]
-            total = now.sum(axis=1)
+        """Scaled forward values and their scales in the order of ``_plan``, and the log probability of each text."""
+        begin, text, at = _plan(first)
+        ahead, scale = self._advance(self.emits[classes[at]], begin)
+        return ahead, scale, np.bincount(text, np.log(scale), len(first) - 1)
+
+    def _advance(self, ahead: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Turn the emission probabilities in ``ahead`` into scaled forward values, in place."""
+        scale, ones = np.empty(len(ahead)), np.ones(len(self.start))
+        for step in range(len(begin) - 1):
+            now = ahead[begin[step]: begin[step + 1]]
+            now *= ahead[begin[step - 1]:][: len(now)] @ self.moves if step else self.start
+            total = now @ ones
             now /= total[:, None]
-            ahead[at], scale[at] = now, total
-        return ahead, scale, np.add.reduceat(np.log(scale), first[:-1]) if len(starts) else np.zeros(0)
+            scale[begin[step]: begin[step + 1]] = total
+        return ahead, scale
+
+    def expected(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, float]:
+        """Expected first states, state changes and emissions of the texts, as one array of states' columns.
 
-    def expected(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Expected first states, state changes and emissions of the texts, as one array of states' columns."""
-        _, starts, live = _plan(first)
-        ahead, scale, _ = self.forward(classes, first)
+        Also returns the log probability of all the texts.
+        """
+        begin, _, at = _plan(first)
+        classes = classes[at]
+        came = self.emits[classes]
+        ahead, scale = self._advance(came.copy(), begin)
+        came /= scale[:, None]
         behind, changes = np.ones_like(ahead), np.zeros_like(self.moves)
-        for step in range(len(live) - 2, -1, -1):
-            at = starts[: live[step + 1]] + step
-            came = self.emits[classes[at + 1]] * behind[at + 1] / scale[at + 1, None]
-            changes += ahead[at].T @ came
-            behind[at] = came @ self.moves.T
+        for step in range(len(begin) - 2, 0, -1):
+            now = came[begin[step]: begin[step + 1]]
+            now *= behind[begin[step]: begin[step + 1]]
+            before = slice(begin[step - 1], begin[step - 1] + len(now))
+            changes += ahead[before].T @ now
+            behind[before] = now @ self.moves.T
         share = ahead * behind
         emitted = np.stack([np.bincount(classes, s, END + 1) for s in share.T], axis=1)
-        return np.vstack([share[first[:-1]].sum(axis=0), changes * self.moves, emitted])
+        firsts = share[: len(first) - 1].sum(axis=0)
+        return np.vstack([firsts, changes * self.moves, emitted]), float(np.log(scale).sum())
+
+    def prior(self, classes: np.ndarray) -> float:
+        """Log density of the smoothing in ``from_counts``; with it, the likelihood rises in every round."""
+        return float(np.log(self.start).sum() + np.log(self.moves).sum() + 50.0 * (classes @ np.log(self.emits)).sum())
+
+    @staticmethod
+    def random(classes: np.ndarray, states: int) -> Model:
+        """Parameters to start from: lasting states whose emissions vary around the overall class shares."""
+        emits = classes[:, None] * np.random.default_rng(2).uniform(0.5, 1.5, (END + 1, states))
+        return Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states),
+                     emits / emits.sum(axis=0))
 
     @staticmethod
     def from_counts(counts: np.ndarray, classes: np.ndarray) -> Model:
@@ -100,9 +121,19 @@ class Model:
 
 
 def _plan(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order in which texts (none empty) advance together: all first positions, all second ones, and so on.
+
+    Longer texts come first in each step, so a step's rows continue the first rows of
+    the step before. Returns where each step begins (total last), and the text and
+    the position of each row.
+    """
     lengths = np.diff(first)
     order = np.argsort(-lengths, kind="stable")
-    return order, first[:-1][order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
+    live = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
+    begin = np.r_[0, np.cumsum(live)]
+    step = np.repeat(np.arange(len(live)), live)
+    text = order[np.arange(begin[-1]) - begin[step]]
+    return begin, text, first[text] + step
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -130,52 +161,69 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word", "ending").agg(F.sum("count").alias("count")))
 
 
-def _summed(texts: DataFrame, frequent: np.ndarray, model: Model) -> np.ndarray:
-    """Expectations under ``model``, summed over all texts."""
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, total = ClassReader(frequent), 0
-        for batch in text_batches(batches, max_bytes=1 << 22):
+def _coded(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The classes of each text with its end, as 16-bit numbers in ``classes``."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = ClassReader(frequent)
+        for batch in text_batches(batches):
             _, classes, first = reader.read(batch.column("text"))
-            total = total + model.expected(*with_ends(classes, first))
-        if isinstance(total, np.ndarray):
-            at = np.flatnonzero(total.ravel())
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.ravel()[at])], ["at", "value"])
+            classes, first = with_ends(classes, first)
+            buffers = [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(classes.astype(np.int16))]
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(batch), buffers)], ["classes"])
 
+    return texts.select("text").mapInArrow(encode, "classes binary")
+
+
+def _summed(coded: DataFrame, model: Model) -> tuple[np.ndarray, float]:
+    """Expectations under ``model`` and the log probability, summed over all texts."""
     states = len(model.start)
     counts = np.zeros((1 + states + END + 1, states))
-    rows = texts.select("text").mapInArrow(expect, "at long, value double").groupBy("at").agg(F.sum("value")).collect()
-    for at, value in rows:
-        counts.flat[at] = value
-    return counts
-
-
-def _first_guess(texts: DataFrame, frequent: np.ndarray, classes: np.ndarray, states: int, most: int,
-                 rounds: int = 12) -> Model:
-    """Parameters to start from, by Baum-Welch over the beginnings of at most ``most`` texts."""
-    some = texts.orderBy(F.xxhash64("text")).limit(most).select(F.substring("text", 1, 2000).alias("text"))
-    column = pa.array([r[0] for r in some.collect()], pa.string())
-    _, found, first = ClassReader(frequent).read(column)
-    found, first = with_ends(found, first)
-    rng = np.random.default_rng(2)
-    emits = classes[:, None] * rng.uniform(0.5, 1.5, (END + 1, states))
-    model = Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states),
-                  emits / emits.sum(axis=0))
-    for _ in range(rounds if len(column) else 0):
-        model = Model.from_counts(model.expected(found, first), classes)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(counts.size + 1)
+        for batch in text_batches(batches, "classes", max_bytes=1 << 21):
+            column = batch.column("classes").cast(pa.large_binary())
+            first = np.frombuffer(column.buffers()[1], np.int64)[column.offset: column.offset + len(column) + 1] // 2
+            classes = np.frombuffer(column.buffers()[2], np.int16, first[-1])[first[0]:]
+            found, likelihood = model.expected(classes, first - first[0])
+            total += np.r_[found.ravel(), likelihood]
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "value"])
+
+    likelihood = 0.0
+    for at, value in coded.mapInArrow(expect, "at long, value double").groupBy("at").agg(F.sum("value")).collect():
+        if at < counts.size:
+            counts.flat[at] = value
+        else:
+            likelihood = value
+    return counts, likelihood
+
+
+def _trained(coded: DataFrame, classes: np.ndarray, n_tokens: int, states: int, settled: float) -> Model:
+    """Baum-Welch over all texts until a round gains less than ``settled`` per token."""
+    model, reached = Model.random(classes, states), -math.inf
+    while n_tokens:
+        counts, likelihood = _summed(coded, model)
+        now = (likelihood + model.prior(classes)) / n_tokens
+        model = Model.from_counts(counts, classes)
+        if now - reached < settled:
+            break
+        reached = now
     return model
 
 
-def text_probabilities(docs: DataFrame, trains: Column, states: int = 8, rounds: int = 2, common: int = 1 << 17,
-                       guess: int = 1000, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def text_probabilities(docs: DataFrame, trains: Column, states: int = 8, settled: float = 1e-5,
+                       common: int = 1 << 17, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of every text under a model trained on the rows where ``trains`` is true.
 
     Returns one row per input row: ``doc_id``, ``n_tokens`` (words and one end),
     ``n_known`` (those seen in training), ``train_tokens``, ``base_score`` (each
     token by its own add-one frequency) and ``score``, that of the hidden Markov
     model. Null and empty texts consist of their end. Without training rows every
-    token is unknown. ``guess`` bounds the texts that the starting point is taken
-    from; counts and Baum-Welch ``rounds`` cover all training texts. ``common`` is
-    how many word counts go to every task; rarer words are looked up by a join.
+    token is unknown. Counts and every Baum-Welch round cover all training texts;
+    training ends when a round raises the log likelihood by less than ``settled`` per
+    token. ``common`` is how many word counts go to every task; rarer words are
+    looked up by a join.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                         F.coalesce(trains, F.lit(False)).alias("trains"))
@@ -200,9 +248,7 @@ def text_probabilities(docs: DataFrame, trains: Column, states: int = 8, rounds:
     room = np.log10(tokens + words + 1)
     shares = (tokens + 0.01) / (tokens + 0.01).sum()
 
-    model = _first_guess(training, frequent, shares, states, guess)
-    for _ in range(rounds):
-        model = Model.from_counts(_summed(training, frequent, model), shares)
+    model = _trained(stored(_coded(training, frequent), "text-classes"), shares, train_tokens, states, settled)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClassReader(frequent)

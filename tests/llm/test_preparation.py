@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -138,6 +139,17 @@ def test_language_model_counts_and_probabilities(spark):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
 
+def test_language_model_learns_from_whole_texts(spark):
+    # Only after 2,500 characters do the texts change between two made-up vocabularies.
+    rng = random.Random(5)
+    rows = [(i, "same " * 500 + " ".join(f"{rng.choice('klmnprst')}{'ao'[part % 2]}" for part in range(8) for _ in range(100)))
+            for i in range(60)]
+    found = hidden_markov.text_probabilities(documents(spark, rows), F.col("doc_id") % 3 != 0).where("doc_id % 3 = 0")
+    gains = [(r.score - r.base_score) / 800 for r in found.collect()]
+    # Each of the 800 words is one of 8 instead of one of 16 beside the common word.
+    assert min(gains) > 0.5, gains
+
+
 def test_forward_recursion_matches_all_state_paths():
     rng = np.random.default_rng(0)
     start, moves, emits = rng.random(2), rng.random((2, 2)), rng.random((hidden_markov.END + 1, 2))
