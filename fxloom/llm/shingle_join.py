@@ -144,10 +144,15 @@ def _side(table: DataFrame, name: str) -> DataFrame:
 
 
 def _folded(bitmap: str, other: str) -> Column:
-    """``bitmap``, with its halves laid over each other if it is longer than ``other``."""
-    half = F.size(other)
-    return F.when(F.size(bitmap) > half, F.zip_with(F.slice(bitmap, 1, half), F.slice(bitmap, half + 1, half),
-                                                    lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bitmap))
+    """``bitmap``, with its parts of the length of ``other`` laid over each other if it is longer."""
+    length = F.size(other)
+
+    def part(k: Column) -> Column:
+        return F.slice(bitmap, k * length + 1, length)
+
+    later = F.sequence(F.lit(1), (F.size(bitmap) / length).cast("int") - 1)
+    return F.when(F.size(bitmap) > length, F.aggregate(later, part(F.lit(0)), lambda total, k: F.zip_with(
+        total, part(k), lambda x, y: x.bitwiseXOR(y)))).otherwise(F.col(bitmap))
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:

@@ -63,6 +63,19 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
     assert len(links) > 20 and len(set(groups.values())) > 10
 
 
+def test_bitmaps_of_any_lengths_are_compared_on_the_same_bits(spark):
+    # Each short bitmap is the long one with all its parts laid over each other.
+    rng = np.random.default_rng(1)
+    rows = []
+    for longer in (2, 4, 8):
+        long = rng.integers(-2**62, 2**62, 4 * longer)
+        short = np.bitwise_xor.reduce(long.reshape(longer, 4), axis=0)
+        rows += [(long.tolist(), short.tolist()), (short.tolist(), long.tolist())]
+    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>")
+    found = pairs.select(shingle_join._folded("a", "b").alias("a"), shingle_join._folded("b", "a").alias("b")).collect()
+    assert all(r.a == r.b for r in found)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
