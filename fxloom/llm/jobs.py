@@ -7,7 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxloom.llm import block_names, hidden_markov, line_quality, mixing, packing, shingle_join, toxicity, url_rules, vector_join
+from fxloom.llm import (
+    block_names, hidden_markov, line_quality, mixing, packing, resampling, sharding, shingle_join, token_alignment,
+    toxicity, url_rules, vector_join,
+)
+from fxloom.llm.store import stored
 
 #: Sites that are judged by rule; other pages are allowed.
 SITE_RULES = [
@@ -96,3 +100,33 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     scored = hidden_markov.text_probabilities(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score")
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its likeness to the benchmark texts; a quarter of those of 20 words or more is drawn by it."""
+    drawn = resampling.resampled(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document in a seeded shuffle over eight shards of equal row counts."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    # The shuffle needs no texts, so only their length and checksum travel.
+    rows = stored(_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")),
+        "document-sizes")
+    return sharding.sharded(rows, ["doc_id", "text_crc32", "size"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens by a byte-level and a sentencepiece vocabulary, aligned with each other.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``,
+    by default the one that ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as definition, \
+            open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+        return token_alignment.aligned_tokens(_table(spark, root, "documents"), definition.read(), model.read())
