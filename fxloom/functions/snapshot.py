@@ -41,17 +41,23 @@ STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 def only_document(text: Column, schema: T.DataType) -> Column:
     """The one JSON object that the whole text consists of; NULL if it holds anything else.
 
-    Read as an array's only element, so text after the object makes it invalid.
+    Read as an array's first element. The parser stops where the array ends, so a second
+    element closes it: it carries the text's own checksum and is found only if the text
+    before it is one whole object.
     """
-    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
-    # The lambda names the parsed array twice but parses once.
-    single = F.transform(F.array(read), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    check = F.xxhash64(text).cast("string")
+    end = F.concat(F.lit(',{"end":"'), check, F.lit('"}]'))
+    read = F.from_json(F.concat(F.lit("["), text, end), T.ArrayType(schema), STRICT_JSON)
+    # The lambda names the parsed array several times but parses once.
+    single = F.transform(F.array(read), lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, F.lit(1)).getItem("end") == check), F.get(found, F.lit(0))))
     return F.when(F.is_valid_utf8(text), F.get(single, F.lit(0)))
 
 
 def decode(value: Column) -> Column:
     """The snapshot document of a binary or string payload, as a struct (NULL if not JSON)."""
-    return only_document(value.cast("string"), schemas.SNAPSHOT)
+    closed = T.StructType([*schemas.SNAPSHOT.fields, T.StructField("end", T.StringType())])
+    return only_document(value.cast("string"), closed)
 
 
 def is_json_object(text: Column) -> Column:

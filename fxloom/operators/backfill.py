@@ -64,8 +64,12 @@ def backfill_rows(spark: SparkSession, history: DataFrame, dim: DataFrame, daily
     Day-currency pairs already stored are skipped, so a repeated run appends nothing.
     """
     days = day_range(spark, end_date, n_days).withColumnRenamed("day", "request_date")
-    in_range = history.join(days, "request_date", "left_semi")
-    chosen = chosen_fetches(in_range)
+    return fetched_rates(history.join(days, "request_date", "left_semi"), dim, daily)
+
+
+def fetched_rates(history: DataFrame, dim: DataFrame, daily: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(daily rates of the chosen fetch of each day, rejected bodies and quotes), without days stored in ``daily``."""
+    chosen = chosen_fetches(history)
     entries = chosen.select("request_date", "fetched_at", day_start("snapshot_time").alias("date"),
                             F.explode("rates").alias("code", "quote"))
     priced = entries.join(tradable_scales(dim), F.col("code") == F.col("currency"))
@@ -77,7 +81,7 @@ def backfill_rows(spark: SparkSession, history: DataFrame, dim: DataFrame, daily
     rows = (priced.where(F.col("reason").isNull())
             .join(stored, ["date", "currency"], "left_anti")
             .select("date", "currency", stored_rate(F.col("_rate")).alias("rate")))
-    refused_bodies = (decode_payloads(in_range, "body").where(~F.col("accepted") | (F.col("status") != 200)
+    refused_bodies = (decode_payloads(history, "body").where(~F.col("accepted") | (F.col("status") != 200)
                                                               | F.col("status").isNull())
                       .select("request_date", "fetched_at", F.lit(None).cast("string").alias("currency"),
                               F.coalesce(F.when(F.col("status") != 200, F.lit("bad_status")),

@@ -90,6 +90,22 @@ def reject_rows(messages: DataFrame, dim: DataFrame, is_decoded: bool = False) -
             .where(F.col("reason").isNotNull()))
 
 
+def quote_outcomes(messages: DataFrame, dim: DataFrame) -> DataFrame:
+    """What became of every record, in one pass: ``partition, offset, datetime, currency, rate, reason``.
+
+    One row per tradable quote of an accepted record, with its ``reason`` if it is refused,
+    and one per refused record, without a currency.
+    """
+    rows = decoded(messages).select(
+        "partition", "offset", "snapshot_time", "reason",
+        F.explode_outer(F.when(F.col("accepted"), F.col("rates"))).alias("code", "quote"))
+    rate = rate_from_quote(F.col("quote"), F.col("scale"))
+    found = rows.join(tradable_scales(dim), F.col("code") == F.col("currency"), "left")
+    return (found.where(F.col("reason").isNotNull() | F.col("currency").isNotNull())
+            .select("partition", "offset", F.col("snapshot_time").alias("datetime"), "currency",
+                    stored_rate(rate).alias("rate"), F.coalesce("reason", quote_reason(F.col("quote"), rate)).alias("reason")))
+
+
 def untracked_currency_codes(messages: DataFrame, dim: DataFrame) -> DataFrame:
     """Codes in accepted records that match no tradable currency, with counts and first/last time.
 

@@ -1,10 +1,12 @@
-"""Maintenance of the stored tick table: merging new ticks and compacting repeats."""
+"""Maintenance of the stored tick table: merging new ticks, compacting repeats, thinning out old hours."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fxloom.functions.clock import utc_date
+from fxloom.functions.clock import hour_start, utc_date
+from fxloom.functions.picks import key_rate, key_time, time_rate_key
 
 KEY = ["datetime", "currency", "rate"]
 
@@ -31,3 +33,23 @@ def compacted_ticks(ticks: DataFrame) -> DataFrame:
     """
     rows = ticks.select(utc_date("datetime").alias("day"), *KEY)
     return rows.repartitionByRange("day", "datetime").dropDuplicates(["day", *KEY])
+
+
+def retired_ticks(ticks: DataFrame, cutoff: Column) -> tuple[DataFrame, DataFrame]:
+    """(ticks that stay, ticks to archive) when only the closing tick of each older currency-hour is kept.
+
+    Ticks from ``cutoff`` on, and those without a time or code, all stay. Together both
+    frames hold every row of ``ticks``, repeats included.
+    """
+    rows = ticks.select(*KEY)
+    is_old = F.coalesce((F.col("datetime") < cutoff) & F.col("currency").isNotNull(), F.lit(False))
+    hour = hour_start("datetime").alias("_hour")
+    # Repeats fall together first, so the rows compared per hour are all different.
+    old = rows.where(is_old).groupBy(*KEY).agg(F.count("*").alias("_n")).select(
+        "*", hour, time_rate_key(F.col("datetime"), F.col("rate")).alias("_key"))
+    closing = old.groupBy("currency", "_hour").agg(F.max("_key").alias("_last"))
+    surplus = F.col("_n") - (F.col("_key") == F.col("_last")).cast("int")
+    removed = (old.join(closing, ["currency", "_hour"]).where(surplus > 0)
+               .select(*KEY, F.explode(F.array_repeat(F.lit(0), surplus.cast("int"))).alias("_copy")).select(*KEY))
+    kept = closing.select(key_time(F.col("_last")).alias("datetime"), "currency", key_rate(F.col("_last")).alias("rate"))
+    return rows.where(~is_old).unionByName(kept), removed

@@ -3,7 +3,8 @@
 1. Ingest: normalize the topic records up to ``as_of`` that no cycle in
    ``workspace`` has read (or those since ``since``) and append the ticks that are
    not stored yet. Each cycle leaves the last offset of every topic partition, so
-   neither a skipped cycle nor a record that lands late loses anything. Stored
+   neither a skipped cycle nor a record that lands late loses anything; one that
+   reads only from ``since`` on leaves them as they were. Stored
    ticks are compared only from the earliest new snapshot on.
 2. Rebuild the hourly mart at ``as_of`` over the extended ticks.
 3. Train the shared tree on it and append the next hour's forecasts.
@@ -79,7 +80,8 @@ def trading_cycle(spark: SparkSession, root: str, as_of: datetime | str = DEFAUL
     append_table(issued, f"{ws}/new_forecasts")
     forecasts = t.rate_forecasts.unionByName(spark.read.parquet(f"{ws}/new_forecasts"))
 
-    append_table(landed.withColumn("published_until", ts_lit(moment)), f"{ws}/offsets")
+    if since is None:
+        append_table(landed.withColumn("published_until", ts_lit(moment)), f"{ws}/offsets")
 
     result = deal_ops.deals(ticks, forecasts, dim, lot=lot)
     result.createOrReplaceTempView("deals_mart")

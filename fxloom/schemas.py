@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+#: Currency codes are stored as text of at most three characters.
+CODE = {"max_length": 3}
+
 # Stored tables (every column nullable, no keys). ``datetime_hour`` of the tick
 # table is never written or read, so it is not part of the tick schema.
 TICKS = T.StructType([
     T.StructField("datetime", T.TimestampType()),
-    T.StructField("currency", T.StringType()),
+    T.StructField("currency", T.StringType(), True, CODE),
     T.StructField("rate", T.DecimalType(13, 8)),
 ])
 DAILY = T.StructType([
     T.StructField("date", T.TimestampType()),
-    T.StructField("currency", T.StringType()),
+    T.StructField("currency", T.StringType(), True, CODE),
     T.StructField("rate", T.DecimalType(13, 8)),
 ])
 FORECASTS = T.StructType([
     T.StructField("datetime", T.TimestampType()),
-    T.StructField("currency", T.StringType()),
+    T.StructField("currency", T.StringType(), True, CODE),
     T.StructField("rate", T.DecimalType(13, 8)),
     T.StructField("datetime_hour", T.TimestampType()),
 ])
@@ -43,6 +46,10 @@ HISTORY = T.StructType([
     T.StructField("status", T.IntegerType()),
     T.StructField("body", T.StringType()),
 ])
+LIMITS = T.StructType([
+    T.StructField("currency", T.StringType()),
+    T.StructField("max_value", T.DecimalType(22, 8)),
+])
 
 COLUMNS = {
     "rate_ticks": TICKS.fieldNames(),
@@ -51,6 +58,7 @@ COLUMNS = {
     "currency_dim": DIMENSION.fieldNames(),
     "rate_messages": MESSAGES.fieldNames(),
     "history_responses": HISTORY.fieldNames(),
+    "exposure_limits": LIMITS.fieldNames(),
 }
 
 # The snapshot document of the live topic and of the history service. The date

@@ -36,7 +36,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
 
 @dataclass
 class RateTables:
-    """The six rate tables of one deployment, read lazily from a root folder."""
+    """The rate tables of one deployment, read lazily from a root folder."""
 
     spark: SparkSession
     root: str

@@ -20,6 +20,10 @@ GOOD = '{"response":{"date":"2024-01-02T03:04:05Z","base":"AAA","rates":{"BBB":%
     ((GOOD % '"-INF"').encode(), "bad_quote"),
     ((GOOD % "1.5" + " trailing").encode(), "not_json"),
     ((GOOD % "1.5" + "," + GOOD % "2").encode(), "not_json"),
+    ((GOOD % "1.5" + "] trailing").encode(), "not_json"),
+    ((GOOD % "1.5" + "],[1").encode(), "not_json"),
+    ((GOOD % "1.5" + ',{"end":"0"}] x').encode(), "not_json"),
+    ((" \n" + GOOD % "1.5" + "\n ").encode(), None),
     ((GOOD % "1.5").replace('"', "'").encode(), "not_json"),
     ((GOOD % "1.5").encode().replace(b"AAA", b"A\xffA"), "not_json"),
 ])
@@ -71,6 +75,17 @@ def test_cycle_after_a_skipped_one_takes_all_records(spark, sf001, tmp_path):
     assert stepped.exceptAll(whole).count() == whole.exceptAll(stepped).count() == 0
 
 
+def test_cycle_from_a_given_time_on_leaves_older_records_to_the_next(spark, sf001, tmp_path):
+    partly, once = str(tmp_path / "partly"), str(tmp_path / "once")
+    moment = "2024-02-28T15:30:00Z"
+    trading_cycle(spark, sf001, as_of=moment, since="2024-02-28T14:00:00Z", workspace=partly)
+    first = spark.read.parquet(f"{partly}/new_ticks").count()
+    trading_cycle(spark, sf001, as_of=moment, workspace=partly)
+    trading_cycle(spark, sf001, as_of=moment, workspace=once)
+    stored = [sorted(map(str, spark.read.parquet(f"{w}/new_ticks").collect())) for w in (partly, once)]
+    assert stored[0] == stored[1] and len(stored[1]) > first
+
+
 def test_cycle_reads_records_that_land_late(spark, sf001, tmp_path):
     root, steps, once = tmp_path / "tables", str(tmp_path / "steps"), str(tmp_path / "once")
     root.mkdir()
