@@ -1,6 +1,6 @@
 """Query name to job, for the tests that compare jobs with their SQL statements."""
 
-from fxloom.plans import analytics, deals_mart, feed, forecasting, hourly, maintenance
+from fxloom.plans import analytics, deals_mart, feed, forecasting, hourly, maintenance, trades
 
 JOBS = {
     "deals_mart": deals_mart.deals_mart,
@@ -20,6 +20,10 @@ JOBS = {
     "training_set": forecasting.training_set,
     "scoring_set": forecasting.scoring_set,
     "compact_ticks": maintenance.compact_ticks,
+    "retire_old_ticks": maintenance.retire_old_ticks,
+    **{name: getattr(trades, name) for name in [
+        "deal_ledger", "position_exposure_limits", "trade_threshold_sweep", "stop_loss_backtest",
+        "portfolio_value_at_risk", "profit_luck_test"]},
     **{name: getattr(analytics, name) for name in [
         "hourly_returns", "rolling_volatility", "cross_rates_hourly", "return_correlation", "rate_outliers",
         "monthly_average_rates", "ewma_rates", "hourly_ohlc", "daily_tick_reconciliation", "missing_tick_hours",

@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("currency_dim", "rate_messages", "rate_ticks", "daily_rates", "history_responses", "rate_forecasts")
+TABLES = ("currency_dim", "rate_messages", "rate_ticks", "daily_rates", "history_responses", "rate_forecasts",
+          "exposure_limits")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
