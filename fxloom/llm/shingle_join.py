@@ -1,19 +1,23 @@
 """Near-duplicate texts: exact Jaccard join of word n-gram sets.
 
-Sets are sorted by one global order of the n-grams. Two sets as similar as asked
-share an n-gram in their first quarter or so, so only those n-grams are joined:
-documents that share one and whose sizes are close enough form a tile. Within a
-tile a hashed bitmap per set bounds the overlap from above by counting bits, and
-what passes is intersected exactly.
-
-Frequent n-grams come last in the order, so passages that many documents share
-rarely open a tile. Each set is first compared with the most similar of those next
-to it in its tiles, ordered by size; what is linked falls into groups, and only pairs of different groups remain to be compared.
-A group of thousands of copies therefore costs about one comparison per copy.
+Sets are sorted by one global order of the n-grams, rare ones first. Two sets as
+similar as asked share an n-gram in their first quarter or so, so only those are
+joined: sets that share one and whose sizes fall into the same or the next size band
+form a tile. Where the shared n-gram stands tells how much can still be in common
+after it. Then a hashed bitmap per set bounds the overlap from above by counting
+bits, and what passes is intersected exactly.
+
+Passages that many documents share come last in the order and rarely open a tile.
+In a family of edited copies the least edited one has the fewest rare n-grams, so it
+is the first of its tiles. Every set is compared with those first ones to begin with:
+that groups a family at about one comparison per copy. Only pairs of different groups
+remain to be compared. Equal sets take part once.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +30,9 @@ from fxloom.llm.store import stored
 from fxloom.llm.words import WordHasher, mixed, text_batches
 
 #: Least bits of a set's bitmap (larger sets have more), and address bits of the count table of n-grams, and of the filter of texts worth reading again.
-BITMAP, COUNTED, FILTERED = 1024, 20, 24
+BITMAP, COUNTED, FILTERED = 1024, 22, 24
+#: Address bits of one part of the count table.
+COUNTED_PART = 12
 
 
 class ShingleReader:
@@ -59,35 +65,47 @@ class ShingleReader:
                 yield np.unique((rank << np.uint64(56)) | (found >> np.uint64(8)))
 
 
-def set_key(found: np.ndarray) -> int:
-    """Fingerprint of a set as a signed 64-bit number; equal sets have equal keys."""
-    with np.errstate(over="ignore"):
-        return int((mixed(found ^ np.uint64(0x632BE59BD9B4E019)).sum(dtype=np.uint64)
-                    + np.uint64(len(found))).view(np.int64))
+def set_key(found: np.ndarray) -> bytes:
+    """128-bit fingerprint of a set; equal sets have equal keys."""
+    return hashlib.blake2b(found.tobytes(), digest_size=16).digest()
 
 
 def _frequent(texts: DataFrame, n: int) -> np.ndarray:
     """Rank from 1 of hash ranges that hold frequent n-grams, 0 elsewhere. It steers the order only, not the result."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, seen, total = ShingleReader(n), np.zeros(1 << COUNTED, np.int64), 0
+        reader, seen = ShingleReader(n), np.zeros(1 << COUNTED, np.int32)
         for batch in text_batches(batches):
             found = np.concatenate([np.zeros(0, np.uint64), *reader.sets(batch.column("text"))])
-            seen += np.bincount((found >> np.uint64(56 - COUNTED)).astype(np.int64), minlength=len(seen))
-            total += len(found)
-        high = np.flatnonzero(seen > 12 + 4 * total / len(seen))
-        yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(seen[high])], ["slot", "seen"])
-
-    rows = texts.select("text").mapInArrow(count, "slot long, seen long").groupBy("slot").agg(F.sum("seen")).collect()
-    ranks = np.zeros(1 << COUNTED, np.uint8)
-    for slot, seen in rows:
-        ranks[slot] = min(255, int(8 * np.log2(seen)))
-    return ranks
+            slots, times = np.unique(found >> np.uint64(56 - COUNTED), return_counts=True)
+            seen[slots.astype(np.int64)] += times.astype(np.int32)
+        parts = seen.reshape(-1, 1 << COUNTED_PART)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts])],
+                                         ["part", "seen"])
+
+    def rank(parts: pa.Table) -> pa.Table:
+        seen = sum(np.frombuffer(p, np.int32).astype(np.int64) for p in parts.column("seen").to_pylist())
+        # Rare n-grams fill all slots about evenly; a frequent one stands out from that by more than chance allows.
+        usual = np.median(seen)
+        extra = seen - usual
+        ranks = np.where(extra > 12 + 4 * np.sqrt(usual), np.minimum(255, 8 * np.log2(np.maximum(extra, 1))), 0)
+        return pa.table({"part": parts.column("part").slice(0, 1), "ranks": [ranks.astype(np.uint8).tobytes()]})
+
+    # Few tasks count, each over many files, because every one returns a whole table.
+    tasks = texts.select("text").coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)
+    rows = (tasks.mapInArrow(count, "part long, seen binary").groupBy("part")
+            .applyInArrow(rank, "part long, ranks binary").collect())
+    ranks = np.zeros((1 << (COUNTED - COUNTED_PART), 1 << COUNTED_PART), np.uint8)
+    for part, values in rows:
+        ranks[part] = np.frombuffer(values, np.uint8)
+    return ranks.ravel()
 
 
 def _prefixes(texts: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """Per text: ``key`` and ``size`` of its set, its bitmap, and the n-grams that similar sets must share one of."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = ShingleReader(n, frequent)
+        reader = ShingleReader(n, shared.value)
         for batch in text_batches(batches):
             keys, sizes, maps, heads = [], [], [], []
             for found in reader.sets(batch.column("text")):
@@ -100,12 +118,13 @@ def _prefixes(texts: DataFrame, n: int, percent: int, frequent: np.ndarray) -> D
                 # n-gram that both have.
                 heads.append(found[: len(found) + (-percent * len(found) // 100) + 1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
                  pa.array(maps, pa.list_(pa.int64())), pa.array(heads, pa.list_(pa.int64()))],
                 ["doc_id", "key", "size", "bitmap", "head"])
 
     kind = dict(texts.dtypes)["doc_id"]
-    return texts.mapInArrow(read, f"doc_id {kind}, key long, size long, bitmap array<long>, head array<long>")
+    return (texts.mapInArrow(read, f"doc_id {kind}, key binary, size long, bitmap array<long>, head array<long>")
+            .withColumn("row", F.monotonically_increasing_id()))
 
 
 def _sets(texts: DataFrame, n: int, frequent: np.ndarray, wanted: DataFrame) -> DataFrame:
@@ -114,24 +133,27 @@ def _sets(texts: DataFrame, n: int, frequent: np.ndarray, wanted: DataFrame) ->
     A bit table of fixed size tells which texts to read again; if it fills up, more are read than needed.
     """
     slot = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTERED)
+    spark = texts.sparkSession
     words = (wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", 5).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).collect())
     table = np.zeros(1 << (FILTERED - 5), np.uint32)
     for word, bits in words:
         table[word] = bits
+    shared = spark.sparkContext.broadcast((table, frequent))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, frequent = shared.value
         reader = ShingleReader(n, frequent)
         for batch in batches:
             slots = batch.column("slot").to_numpy()
             hit = (table[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1
             for part in text_batches([batch.filter(pa.array(hit == 1))]):
                 found = list(reader.sets(part.column("text")))
-                yield pa.RecordBatch.from_arrays([pa.array([set_key(f) for f in found], pa.int64()),
+                yield pa.RecordBatch.from_arrays([pa.array([set_key(f) for f in found], pa.binary()),
                                                   pa.array([f.tobytes() for f in found], pa.binary())],
                                                  ["key", "members"])
 
-    return texts.select(slot.alias("slot"), "text").mapInArrow(read, "key long, members binary")
+    return texts.select(slot.alias("slot"), "text").mapInArrow(read, "key binary, members binary")
 
 
 def _similar(overlap: Column, percent: int) -> Column:
@@ -140,7 +162,13 @@ def _similar(overlap: Column, percent: int) -> Column:
 
 
 def _side(table: DataFrame, name: str) -> DataFrame:
-    return table.select([F.col(c).alias(name if c == "key" else f"{c}_{name}") for c in table.columns])
+    return table.select([F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns])
+
+
+def _within_reach(size: Column, pos: Column, other_size: Column, other_pos: Column, percent: int) -> Column:
+    """Whether sets can be similar whose first common n-gram stands at these places of their order."""
+    left = F.least(size - pos, other_size - other_pos)
+    return (100 + percent) * left >= percent * (size + other_size)
 
 
 def _folded(bitmap: str, other: str) -> Column:
@@ -157,7 +185,7 @@ def _folded(bitmap: str, other: str) -> Column:
 
 def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` that may be similar by their sizes and bitmaps, with the bits they ``differ`` in."""
-    marks = nodes.drop("doc_id")
+    marks = nodes.select("node", "size", "bitmap")
     # Members that only one set has flip its bits, so differing bits are at most the members not in common.
     flipped = F.zip_with(_folded("bitmap_a", "bitmap_b"), _folded("bitmap_b", "bitmap_a"),
                          lambda x, y: F.bit_count(x.bitwiseXOR(y)))
@@ -172,8 +200,9 @@ def _links(likely: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, percen
            frequent: np.ndarray) -> DataFrame:
     """Those of the likely pairs that are similar. Only their texts are read again."""
     likely = stored(likely.drop("differ"), "likely-pairs")
-    keys = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = stored(_sets(texts, n, frequent, nodes.join(keys, "key", "left_semi")), "shingle-sets")
+    wanted = nodes.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+    wanted = wanted.select("node", "key", "doc_id")
+    sets = stored(_sets(texts, n, frequent, wanted).join(wanted, "key").select("node", "members"), "shingle-sets")
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,36 +233,49 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, doc_id: str
     frequent = _frequent(texts, n)
     table = stored(_prefixes(texts, n, percent, frequent), "shingle-heads")
 
-    # Rows of n-grams that several sets share, each with the set before it in the order of sizes.
-    line = Window.partitionBy("gram").orderBy("size", "key")
-    shared = stored(table.select("key", "size", F.explode("head").alias("gram"))
-                    .withColumn("before", F.lag("key").over(line)).withColumn("after", F.lead("key").over(line))
-                    .where("before != key or after != key").select("gram", "key", "size", "before"), "shared-shingles")
-    nodes = stored(table.join(shared.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
-        F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.min("doc_id").alias("doc_id")), "nodes")
-
-    # First each set with the most similar one by bitmap of those next to it: that groups copies at one comparison each.
-    beside = shared.where("before != key").select(F.col("key").alias("a"), F.col("before").alias("b")).distinct()
+    # Of equal sets the first row stands for all.
+    first = table.where("size > 0").groupBy("key").agg(F.min("row").alias("node"))
+    sets = table.join(first.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
+
+    # Sizes of similar sets are less than one band apart, so they fall into the same band or the next.
+    band = F.floor(F.log("size") / (1.0001 * math.log(100 / percent))).cast("int")
+    grams = sets.select("node", "size", band.alias("band"), F.posexplode("head").alias("pos", "gram"))
+    line, tile = (Window.partitionBy(*by).orderBy(*order, "pos", "node")
+                  for by, order in ((["gram"], ["band"]), (["gram", "band"], [])))
+    shared = stored(grams.withColumn("before", F.lag("node").over(line)).withColumn("after", F.lead("node").over(line))
+                    .withColumn("top", F.first(F.struct("node", "size", "pos")).over(tile))
+                    .where("before is not null or after is not null").drop("before", "after"), "shared-shingles")
+    nodes = stored(sets.join(shared.select("node").distinct(), "node", "left_semi")
+                   .select("node", "key", "size", "bitmap", "doc_id"), "nodes")
+
+    # First each set with the most similar one by bitmap of those on top of its tiles.
+    beside = shared.where("node != top.node").where(
+        _within_reach(F.col("size"), F.col("pos"), F.col("top.size"), F.col("top.pos"), percent))
+    beside = beside.select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct()
     nearest = F.min(F.struct("differ", "b", "size_a", "size_b")).alias("best")
     near = _likely(beside, nodes, percent).groupBy("a").agg(nearest).select("a", "best.*")
     links = stored(_links(near, nodes, texts, n, percent, frequent), "shingle-links")
-    groups = components(links)
+    groups = components(links).withColumnRenamed("node", "member")
 
     # A pair within one group cannot change the groups, so only n-grams that join several groups are left.
-    grouped = (shared.select("gram", "key", "size").distinct().join(groups, F.col("key") == F.col("node"), "left")
-               .select("gram", "key", "size", F.coalesce("component", "key").alias("group")))
+    grouped = (shared.drop("top").join(groups, F.col("node") == F.col("member"), "left")
+               .select("gram", "band", "pos", "node", "size", F.coalesce("component", "node").alias("group")))
     mixed_grams = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     rest = stored(grouped.join(mixed_grams.select("gram"), "gram", "left_semi"), "open-shingles")
-    other = rest.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("key", "size", "group")))
-    pairs = (rest.join(other, "gram").where("group < other_group")
-             .where(100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
-             .select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct())
+    # Each set meets those of its own band, and as the smaller one those of the next.
+    other = rest.select("gram", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"),
+                        *(F.col(c).alias(f"other_{c}") for c in ("band", "pos", "node", "size", "group")))
+    pairs = (rest.join(other, ["gram", "band"])
+             .where((F.col("group") < F.col("other_group")) | (
+                 (F.col("group") > F.col("other_group")) & (F.col("other_band") < F.col("band"))))
+             .where(_within_reach(*(F.col(c) for c in ("size", "pos", "other_size", "other_pos")), percent))
+             .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct())
     others = _links(_likely(pairs, nodes, percent), nodes, texts, n, percent, frequent)
-    groups = components(links.unionByName(others))
+    groups = components(links.unionByName(others)).withColumnRenamed("node", "member")
 
-    members = (table.where("size > 0").select("doc_id", "size", "key")
-               .join(groups, F.col("key") == F.col("node"), "left")
-               .select("doc_id", "size", F.coalesce("component", "key").alias("group")))
+    members = (table.where("size > 0").select("doc_id", "size", "key").join(first, "key")
+               .join(groups, F.col("node") == F.col("member"), "left")
+               .select("doc_id", "size", F.coalesce("component", "node").alias("group")))
     smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     alone = table.where("size = 0").select("doc_id", F.col("size").alias("n_shingles"),
                                            F.col("doc_id").alias("component_id"))

@@ -13,8 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Words longer than this are hashed one by one; shorter ones in spans of at most this many bytes.
+# Words are hashed in spans of at most this many bytes.
 SPAN = 1 << 18
+# Longer words get a digest each, because regular patterns of about a thousand bytes can cancel out in the shared sums.
+LONG = 256
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -80,16 +82,19 @@ class WordHasher:
 
     def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One 64-bit fingerprint per word."""
+        is_long = ends - starts > LONG
+        if is_long.any():
+            out = np.empty(len(starts), np.uint64)
+            out[~is_long] = self.hashes(data, starts[~is_long], ends[~is_long])
+            for i in np.flatnonzero(is_long):
+                word = data[starts[i]: ends[i]].tobytes().lower()
+                out[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+            return out
         out = np.empty(len(starts), np.uint64)
         i = 0
         with np.errstate(over="ignore"):
             while i < len(starts):
                 j = int(np.searchsorted(ends, starts[i] + SPAN, "right"))
-                if j == i:
-                    word = data[starts[i]: ends[i]].tobytes().lower()
-                    out[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-                    i += 1
-                    continue
                 first = starts[i]
                 values = self.codes[data[first: ends[j - 1]]]
                 values *= self.powers[: len(values)]

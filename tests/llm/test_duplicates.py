@@ -1,11 +1,14 @@
 import hashlib
+import random
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fxloom.llm import block_names, components, shingle_join, vector_join
+from fxloom.llm.words import WordHasher
 
 from .rows import documents, odd_documents, text
 
@@ -63,6 +66,31 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
     assert len(links) > 20 and len(set(groups.values())) > 10
 
 
+def test_regular_long_words_stay_apart():
+    # Made-up words in which every pattern of a power of two bytes is mirrored: plain polynomial sums mix them up.
+    pattern = ["ab"[bin(i).count("1") % 2] for i in range(2048)]
+    column = pa.array(["".join(pattern), "".join(pattern).translate(str.maketrans("ab", "ba"))])
+    values, _ = WordHasher().column(column)
+    assert values[0] != values[1]
+
+
+def test_families_of_edited_copies_match_comparing_all_pairs(spark):
+    # Copies with more and more edits: the most edited are similar to the least edited only, or to none.
+    rng = random.Random(9)
+    base = text(50, 150).split()
+    rows = [(0, text(51, 150)), (1, " ".join(base))]
+    for k in range(2, 90):
+        words = list(base)
+        for _ in range(k % 9):
+            words[rng.randrange(150)] = f"edit{k}x{rng.random()}"
+        rows.append((k, " ".join(words[: 150 - k % 4 * 10])))
+    sets = {i: shingles(t) for i, t in rows}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    found = shingle_join.near_duplicates(documents(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups_of(sets, links)
+    assert len(links) > 400 and len(set(groups_of(sets, links).values())) > 5
+
+
 def test_bitmaps_of_any_lengths_are_compared_on_the_same_bits(spark):
     # Each short bitmap is the long one with all its parts laid over each other.
     rng = np.random.default_rng(1)
