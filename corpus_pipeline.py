@@ -4,6 +4,11 @@ Five stages, each a function of (session, documents, folder of the tables) that
 works on all documents its predecessor kept: drop low-quality texts, keep one of
 each group of equal texts, keep one of each group of near-duplicates, mix the
 sources to their target weights, and pack the result into sequences.
+
+All stages but the last return whole rows with the columns they were given,
+whatever these are called. Null and empty texts are ordinary documents until the
+mix, which takes nothing from them. Ids should be unique; rows that repeat an id and
+a text count as one from the second stage on. Empty tables pass through.
 """
 
 from __future__ import annotations
@@ -15,44 +20,52 @@ from fxloom.llm import block_names, jobs, line_quality, mixing, shingle_join
 from fxloom.llm.store import stored
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it as long as ``docs`` has such a column."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the line model accepts."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = line_quality.fit_quality(docs, labels, jobs.fold("doc_id", 5) != 0)
-    scored = line_quality.scored_quality(docs, model, name="_quality")
-    return scored.where(F.col("_quality") >= jobs.ACCEPTED).drop("_quality")
+    score = _unused(docs, "_quality")
+    return line_quality.scored_quality(docs, model, name=score).where(F.col(score) >= jobs.ACCEPTED).drop(score)
 
 
 def keep_one_of_equals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the largest id of each group of equal texts."""
     kept = block_names.exact_duplicates(docs).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    keyed = docs.withColumn("_sha", F.sha2(block_names.folded(F.col("text")), 256))
-    same = keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_sha"] == kept["_digest"])
+        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_digest"))
+    digest = _unused(docs, "_digest")
+    keyed = docs.withColumn(digest, F.sha2(block_names.folded(F.col("text")), 256))
+    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed[digest] == kept["kept_digest"])
     # Rows that repeat an id and a text fall together here.
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_sha"]).drop("_sha")
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
     groups = shingle_join.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]), "left_semi")
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; one that is taken in part is cut after its last word taken."""
-    taken = (mixing.mixed_sources(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-             .agg(F.first("size").alias("_size"), F.round(F.avg("taken")).cast("int").alias("_taken"))
-             .where("_taken > 0"))
-    keyed = docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    found = keyed.join(taken, keyed["doc_id"].eqNullSafe(taken["_id"]) & (keyed["_text_key"] == taken["_key"]))
-    whole, part = (F.col("_taken") / F.col("_size")).cast("int"), (F.col("_taken") % F.col("_size")).cast("int")
-    words = F.explode(F.concat(F.array_repeat(F.lit(0), whole), F.when(part > 0, F.array(part)).otherwise(F.array())))
-    cut = found.withColumn("_words", words)
-    text = F.when(F.col("_words") > 0, mixing.first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text"))
-    n_chars = F.when(F.col("_words") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumn("text", text).withColumn("n_chars", n_chars).select(*docs.columns)
+    """Whole documents, each as often as the mix takes it.
+
+    The mix is worked out in words; a document of which it takes a part stays if that is half or more.
+    """
+    copies = F.round(F.avg(F.col("taken") / F.col("size"))).cast("int")
+    taken = (mixing.mixed_sources(docs).where("taken > 0")
+             .groupBy(F.col("doc_id").alias("taken_id"), F.col("text_key").alias("taken_key")).agg(copies.alias("copies")))
+    key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    found = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]) & (key == taken["taken_key"]))
+    columns = [docs[c] for c in docs.columns]
+    copy = _unused(docs, "_copy")
+    return found.select(*columns, F.explode(F.array_repeat(F.lit(0), taken["copies"])).alias(copy)).drop(copy)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
