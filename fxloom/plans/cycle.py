@@ -39,10 +39,13 @@ def _unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
     It read what had landed by then and was published in time. Publish times need not
     follow the offsets, so a record counts as read only if both of its values say so.
     """
-    last = positions.groupBy("partition").agg(F.max(F.struct("published_until", "offset")).alias("_last"))
-    is_read = (F.col("offset") <= F.col("_last.offset")) & (F.col("timestamp") <= F.col("_last.published_until"))
-    return (messages.join(F.broadcast(last), "partition", "left")
-            .where(~F.coalesce(is_read, F.lit(False))).select(*messages.columns))
+    last = positions.groupBy("partition").agg(F.max(F.struct("published_until", "offset")).alias("last")).select(
+        "partition", "last.offset", F.unix_micros("last.published_until").alias("until")).collect()
+    # One condition per topic partition, as constants, so that the scan skips what was read.
+    for row in last:
+        messages = messages.where((F.col("partition") != row["partition"]) | (F.col("offset") > row["offset"])
+                                  | (F.col("timestamp") > ts_lit(from_micros(row["until"]))))
+    return messages
 
 
 def trading_cycle(spark: SparkSession, root: str, as_of: datetime | str = DEFAULT_AS_OF,
