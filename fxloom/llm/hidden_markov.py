@@ -27,6 +27,8 @@ from fxloom.llm.words import WordHasher, text_batches, text_buffer
 OWN, SHARED = 2048, 2048
 #: Class of the end of a text.
 END = OWN + SHARED
+#: Tokens between two scalings of the recursions; double precision has room for many more.
+RESCALE = 16
 
 
 class ClassReader:
@@ -62,44 +64,73 @@ class Model:
     moves: np.ndarray
     emits: np.ndarray
 
-    def forward(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scaled forward values and their scales in the order of ``_plan``, and the log probability of each text."""
-        begin, text, at = _plan(first)
-        ahead, scale = self._advance(self.emits[classes[at]], begin)
-        return ahead, scale, np.bincount(text, np.log(scale), len(first) - 1)
-
-    def _advance(self, ahead: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Turn the emission probabilities in ``ahead`` into scaled forward values, in place."""
-        scale, ones = np.empty(len(ahead)), np.ones(len(self.start))
-        for step in range(len(begin) - 1):
-            now = ahead[begin[step]: begin[step + 1]]
-            now *= ahead[begin[step - 1]:][: len(now)] @ self.moves if step else self.start
-            total = now @ ones
-            now /= total[:, None]
-            scale[begin[step]: begin[step + 1]] = total
-        return ahead, scale
+    def forward(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Log probability of each text, by the scaled forward recursion."""
+        relative, top = self._relative()
+        begin, text, at, ends = _plan(first)
+        classes = classes[at]
+        ahead, divided = self._advance(relative.take(classes, axis=0), begin)
+        found = np.bincount(text, np.log(divided) + np.log(top)[classes], len(first) - 1)
+        found[text[ends]] += np.log(ahead[ends].sum(axis=1))
+        return found
+
+    def _relative(self) -> tuple[np.ndarray, np.ndarray]:
+        """Emissions divided by the highest of their class, so that long products shrink slowly, and that highest."""
+        top = self.emits.max(axis=1)
+        return self.emits / top[:, None], top
+
+    def _advance(self, came: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Forward values of the emissions ``came`` (rows by ``_plan``), and what each row was divided by."""
+        ahead, divided, edges = np.empty_like(came), np.ones(len(came)), begin.tolist()
+        last = np.multiply(came[: edges[1]], self.start, out=ahead[: edges[1]])
+        for step in range(1, len(edges) - 1):
+            rows = slice(edges[step], edges[step + 1])
+            now = ahead[rows]
+            np.dot(last[: len(now)], self.moves, out=now)
+            now *= came[rows]
+            if step % RESCALE == 0:
+                divided[rows] = now.sum(axis=1)
+                now /= divided[rows, None]
+            last = now
+        return ahead, divided
 
     def expected(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, float]:
         """Expected first states, state changes and emissions of the texts, as one array of states' columns.
 
         Also returns the log probability of all the texts.
         """
-        begin, _, at = _plan(first)
-        classes = classes[at]
-        came = self.emits[classes]
-        ahead, scale = self._advance(came.copy(), begin)
-        came /= scale[:, None]
-        behind, changes = np.ones_like(ahead), np.zeros_like(self.moves)
-        for step in range(len(begin) - 2, 0, -1):
-            now = came[begin[step]: begin[step + 1]]
-            now *= behind[begin[step]: begin[step + 1]]
-            before = slice(begin[step - 1], begin[step - 1] + len(now))
-            changes += ahead[before].T @ now
-            behind[before] = now @ self.moves.T
-        share = ahead * behind
-        emitted = np.stack([np.bincount(classes, s, END + 1) for s in share.T], axis=1)
-        firsts = share[: len(first) - 1].sum(axis=0)
-        return np.vstack([firsts, changes * self.moves, emitted]), float(np.log(scale).sum())
+        relative, top = self._relative()
+        begin, _, at, ends = _plan(first)
+        classes, edges = classes[at], begin.tolist()
+        came = relative.take(classes, axis=0)
+        ahead, divided = self._advance(came, begin)
+        likelihood = np.log(divided).sum() + np.log(top)[classes].sum() + np.log(ahead[ends].sum(axis=1)).sum()
+
+        # Backward values; ``came`` becomes their product with the emissions.
+        behind, back = np.ones_like(ahead), np.ascontiguousarray(self.moves.T)
+        for step in range(len(edges) - 2, 0, -1):
+            rows = slice(edges[step], edges[step + 1])
+            now = came[rows]
+            now *= behind[rows]
+            before = behind[edges[step - 1]: edges[step - 1] + len(now)]
+            np.dot(now, back, out=before)
+            if step % RESCALE == 0:
+                before /= before.sum(axis=1)[:, None]
+        behind *= ahead
+        total = behind @ np.ones(len(self.start))
+        behind /= total[:, None]
+        emitted = np.stack([np.bincount(classes, s, END + 1) for s in behind.T], axis=1)
+        firsts = behind[: len(first) - 1].sum(axis=0)
+        del behind
+
+        # A row continues the one that stands as many rows earlier as the step before has.
+        live, changes = np.diff(begin), np.zeros_like(self.moves)
+        earlier = np.arange(edges[1], len(came)) - np.repeat(live[:-1], live[1:])
+        for i in range(0, len(earlier), 1 << 16):
+            rows = slice(edges[1] + i, min(len(came), edges[1] + i + (1 << 16)))
+            now = came[rows] / (total[rows] * divided[rows])[:, None]
+            changes += ahead[earlier[i: i + (1 << 16)]].T @ now
+        return np.vstack([firsts, changes * self.moves, emitted]), float(likelihood)
 
     def prior(self, classes: np.ndarray) -> float:
         """Log density of the smoothing in ``from_counts``; with it, the likelihood rises in every round."""
@@ -120,12 +151,12 @@ class Model:
         return Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
-def _plan(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _plan(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Order in which texts (none empty) advance together: all first positions, all second ones, and so on.
 
     Longer texts come first in each step, so a step's rows continue the first rows of
-    the step before. Returns where each step begins (total last), and the text and
-    the position of each row.
+    the step before. Returns where each step begins (total last), the text and the
+    position of each row, and the last row of every text.
     """
     lengths = np.diff(first)
     order = np.argsort(-lengths, kind="stable")
@@ -133,7 +164,7 @@ def _plan(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begin = np.r_[0, np.cumsum(live)]
     step = np.repeat(np.arange(len(live)), live)
     text = order[np.arange(begin[-1]) - begin[step]]
-    return begin, text, first[text] + step
+    return begin, text, first[text] + step, begin[lengths[order] - 1] + np.arange(len(order))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -162,7 +193,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _coded(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """The classes of each text with its end, as 16-bit numbers in ``classes``."""
+    """The classes of each text with its end, as 16-bit numbers in ``classes``.
+
+    Each partition is sorted by length: texts of one length advance together, so
+    a batch of short texts doesn't wait for a long one.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClassReader(frequent)
         for batch in text_batches(batches):
@@ -171,7 +206,7 @@ def _coded(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             buffers = [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(classes.astype(np.int16))]
             yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(batch), buffers)], ["classes"])
 
-    return texts.select("text").mapInArrow(encode, "classes binary")
+    return texts.select("text").mapInArrow(encode, "classes binary").sortWithinPartitions(F.length("classes"))
 
 
 def _summed(coded: DataFrame, model: Model) -> tuple[np.ndarray, float]:
@@ -254,7 +289,7 @@ def text_probabilities(docs: DataFrame, trains: Column, states: int = 8, settled
         reader = ClassReader(frequent)
         for batch in text_batches(batches, max_bytes=1 << 22):
             found, classes, first = reader.read(batch.column("text"))
-            _, _, likelihood = model.forward(*with_ends(classes, first))
+            likelihood = model.forward(*with_ends(classes, first))
             at = np.minimum(np.searchsorted(known, found), max(0, len(known) - 1))
             common_word = known[at] == found if len(known) else np.zeros(len(found), bool)
             seen = np.where(common_word, known_count[at], 0) if len(known) else np.zeros(len(found))

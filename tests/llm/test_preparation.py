@@ -1,3 +1,4 @@
+import itertools
 import math
 import os
 import random
@@ -160,7 +161,7 @@ def test_forward_recursion_matches_all_state_paths():
         path = [code >> k & 1 for k in range(4)]
         p = model.start[path[0]] * math.prod(model.emits[c, s] for c, s in zip(seen, path))
         want += p * math.prod(model.moves[a, b] for a, b in zip(path, path[1:]))
-    assert math.isclose(model.forward(seen, np.array([0, 4]))[2][0], math.log(want))
+    assert math.isclose(model.forward(seen, np.array([0, 4]))[0], math.log(want))
 
 
 def test_empty_tables_give_no_rows(spark, vocabulary):
@@ -175,3 +176,37 @@ def test_empty_tables_give_no_rows(spark, vocabulary):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert line_quality.scored_quality(docs, line_quality.fit_quality(docs, labels, F.lit(True))).count() == 0
     assert toxicity.scored_toxicity(docs, toxicity.fit_toxicity(docs, labels, F.lit(True))).count() == 0
+
+
+def test_expected_counts_match_all_state_paths():
+    rng = np.random.default_rng(4)
+    start, moves, emits = rng.random(2), rng.random((2, 2)), rng.random((hidden_markov.END + 1, 2))
+    model = hidden_markov.Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+    texts = [[5, 9, 5, 7, hidden_markov.END], [hidden_markov.END], [9, 9, hidden_markov.END]]
+    want, likelihood = np.zeros((1 + 2 + hidden_markov.END + 1, 2)), 0.0
+    for seen in texts:
+        paths = {}
+        for path in itertools.product(range(2), repeat=len(seen)):
+            p = model.start[path[0]] * np.prod([model.emits[c, s] for c, s in zip(seen, path)])
+            paths[path] = p * np.prod([model.moves[a, b] for a, b in itertools.pairwise(path)])
+        likelihood += math.log(sum(paths.values()))
+        for path, p in paths.items():
+            p /= sum(paths.values())
+            want[0, path[0]] += p
+            for a, b in itertools.pairwise(path):
+                want[1 + a, b] += p
+            for c, s in zip(seen, path):
+                want[3 + c, s] += p
+    found, reached = model.expected(np.concatenate(texts), np.r_[0, np.cumsum([len(t) for t in texts])])
+    assert np.allclose(found, want) and math.isclose(reached, likelihood)
+
+
+def test_long_texts_keep_their_probability():
+    model = hidden_markov.Model.random(np.full(hidden_markov.END + 1, 1 / (hidden_markov.END + 1)), 3)
+    seen = np.r_[np.random.default_rng(6).integers(0, hidden_markov.END, 5000), hidden_markov.END]
+    ahead, want = model.start * model.emits[seen[0]], 0.0
+    for c in seen[1:]:
+        want += math.log(ahead.sum())
+        ahead = ahead / ahead.sum() @ model.moves * model.emits[c]
+    want += math.log(ahead.sum())
+    assert math.isclose(model.forward(seen, np.array([0, len(seen)]))[0], want)
