@@ -51,17 +51,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
 
 
 def with_scores(docs: DataFrame, scorer: Callable[[], Callable[[pa.Array], np.ndarray]], text: str = "text",
-                name: str = "score") -> DataFrame:
+                name: str = "score", max_bytes: int = 1 << 23) -> DataFrame:
     """All rows and columns of ``docs`` plus a ``name`` column.
 
     ``scorer`` is called once per task and returns the function from a column of
-    texts to numbers.
+    texts to numbers, which sees about ``max_bytes`` of text at a time.
     """
     schema = StructType([f for f in docs.schema.fields if f.name != name] + [StructField(name, DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = scorer()
-        for batch in text_batches(batches, text):
+        for batch in text_batches(batches, text, max_bytes):
             columns = [batch.column(f.name) for f in schema.fields[:-1]]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(scores(batch.column(text)))], schema.fieldNames())
 

@@ -22,6 +22,9 @@ from pyspark.sql import Column, DataFrame
 from fxloom.llm.learning import labelled_sample, logistic, sigmoid, with_scores
 from fxloom.llm.words import WordHasher, text_batches, text_buffer
 
+#: Bytes of text scored at a time. A line can be one byte long and needs about 400 bytes of memory.
+BATCH = 1 << 20
+
 
 class LineReader:
     """Numeric features of all lines of a column of texts."""
@@ -38,7 +41,7 @@ class LineReader:
             self.masks[i, list(groups[kind])] = 1
 
     def read(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Features per line, bytes per line (at least 1) and the first line of each text (total last).
+        """Each line's own features, its bytes (at least 1) and the first line of each text (total last).
 
         A text has one line more than line breaks; an empty text has one empty line.
         """
@@ -68,45 +71,58 @@ class LineReader:
 
         upper, lower, digit, stop, symbol, other = counts
         visible = np.maximum(1, counts.sum(axis=0))
-        own = np.stack([
+        return np.stack([
             np.log1p(n_words), visible / np.maximum(1, n_words) / 10, upper / np.maximum(1, upper + lower),
             digit / visible, stop / visible, np.sqrt(symbol / visible), symbol / np.maximum(1, n_words),
             repeats / np.maximum(1, n_words), np.sqrt(repeats / np.maximum(1, n_words)), n_words == 0,
-        ], axis=1).clip(-5, 20)
-        before, after = np.zeros_like(own), np.zeros_like(own)
-        before[1:], after[:-1] = own[:-1], own[1:]
-        before[first[:-1]], after[first[1:] - 1] = 0, 0
-        return np.hstack([own, before, after]), np.maximum(1, size), first
+        ], axis=1).clip(-5, 20), np.maximum(1, size), first
+
+
+def with_neighbours(own: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Features of each line, of the line before and of the line after it in the same text (else 0)."""
+    before, after = np.zeros_like(own), np.zeros_like(own)
+    before[1:], after[:-1] = own[:-1], own[1:]
+    before[first[:-1]], after[first[1:] - 1] = 0, 0
+    return np.hstack([own, before, after])
+
+
+def running_products(m: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Row sums of the product of each line's matrix with those of all lines before it in its chain.
+
+    ``m`` (2 x 2 x lines, overwritten) has the matrices and ``place`` each line's
+    position in its chain. Every pass doubles the lines a product covers, so a chain
+    of a million lines takes 20 passes. Products are scaled to a sum of 1.
+    """
+    step, at = 1, np.flatnonzero(place >= 1)
+    while len(at):
+        late, early = m[:, :, at], m[:, :, at - step]
+        joined = late[:, :1] * early[:1] + late[:, 1:] * early[1:]
+        m[:, :, at] = joined / joined.sum(axis=(0, 1))
+        step *= 2
+        at = at[place[at] >= step]
+    return m.sum(axis=1)
 
 
 def chain_marginals(bias: np.ndarray, pull: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability that each line is good, and the summed pair probabilities (2 x 2) of neighbours.
 
     ``bias`` is each line's log odds by its features, ``pull`` the 2 x 2 scores of
-    neighbouring labels (bad, good); ``first`` delimits the chains. All chains
-    advance together, longest first.
+    neighbouring labels (bad, good); ``first`` delimits the chains.
     """
     lengths = np.diff(first)
-    order = np.argsort(-lengths, kind="stable")
-    starts, lengths = first[:-1][order], lengths[order]
-    live = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
-    own = np.stack([np.zeros_like(bias), bias], axis=1)
-    own = np.exp(own - own.max(axis=1, keepdims=True))
+    place = np.arange(len(bias)) - np.repeat(first[:-1], lengths)
+    left = np.repeat(lengths, lengths) - 1 - place
+    own = np.exp(np.stack([np.minimum(0, -bias), np.minimum(0, bias)]))
     moves = np.exp(pull)
-    ahead, behind = np.empty_like(own), np.ones_like(own)
-    for step, n in enumerate(live):
-        at = starts[:n] + step
-        ahead[at] = own[at] * (ahead[at - 1] @ moves if step else 1.0)
-        ahead[at] /= ahead[at].sum(axis=1, keepdims=True)
-    for step in range(len(live) - 2, -1, -1):
-        at = starts[: live[step + 1]] + step
-        behind[at] = (own[at + 1] * behind[at + 1]) @ moves.T
-        behind[at] /= behind[at].sum(axis=1, keepdims=True)
+    # The first line of a chain forgets what came before it, the last one what comes after.
+    onward = np.where(place > 0, own[:, None] * moves.T[:, :, None], own[:, None])
+    ahead = running_products(onward, place)
+    backward = np.where(left > 0, moves[:, :, None] * np.roll(own, -1, axis=1), 1.0)
+    behind = running_products(backward[:, :, ::-1], left[::-1])[:, ::-1]
     both = ahead * behind
-    good = both[:, 1] / both.sum(axis=1)
-    inner = np.setdiff1d(np.arange(len(bias)), first[:-1], assume_unique=True)
-    pairs = ahead[inner - 1][:, :, None] * moves * (own[inner] * behind[inner])[:, None, :]
-    return good, (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    inner = np.flatnonzero(place)
+    pairs = ahead[:, None, inner - 1] * moves[:, :, None] * (own * behind)[:, inner]
+    return both[1] / both.sum(axis=0), (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
 
 
 @dataclass
@@ -119,23 +135,31 @@ class LineModel:
     pull: np.ndarray
     calibration: np.ndarray
 
-    def evidence(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.centre) / self.scale @ self.weights[1:] + self.weights[0], -30, 30)
-
-    def share_good(self, features: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    def evidence(self, own: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Log odds of being good by the features of each line and its neighbours."""
+        weights = self.weights[1:] / self.scale
+        mine, before, after = (own @ w for w in np.split(weights, 3))
+        before[first[1:] - 1], after[first[:-1]] = 0, 0
+        mine += self.weights[0] - self.centre @ weights
+        mine[1:] += before[:-1]
+        mine[:-1] += after[1:]
+        return np.clip(mine, -30, 30)
+
+    def share_good(self, own: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Mean probability of being good over each text's lines, weighted by their length."""
-        good, _ = chain_marginals(self.evidence(features), self.pull, first)
+        good, _ = chain_marginals(self.evidence(own, first), self.pull, first)
         return np.add.reduceat(good * sizes, first[:-1]) / np.add.reduceat(sizes, first[:-1])
 
-    def scores(self, features: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return sigmoid(self.calibration[0] + self.calibration[1] * self.share_good(features, sizes, first))
+    def scores(self, own: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return sigmoid(self.calibration[0] + self.calibration[1] * self.share_good(own, sizes, first))
 
 
-def fitted(features: np.ndarray, sizes: np.ndarray, first: np.ndarray, label: np.ndarray,
+def fitted(own: np.ndarray, sizes: np.ndarray, first: np.ndarray, label: np.ndarray,
            rounds: int = 4, steps: int = 60) -> LineModel:
     """Fit the chain to texts with known labels (1 good, 0 bad)."""
     n_lines = np.diff(first)
     of_text = np.repeat(label, n_lines).astype(float)
+    features = with_neighbours(own, first)
     width = features.shape[1]
     model = LineModel(np.zeros(width), np.ones(width), np.zeros(width + 1), np.zeros((2, 2)), np.zeros(2))
     if len(set(label.tolist())) < 2:
@@ -149,16 +173,16 @@ def fitted(features: np.ndarray, sizes: np.ndarray, first: np.ndarray, label: np
     line, weight = of_text.copy(), even * sizes ** 0.5
     for _ in range(rounds):
         model.weights = logistic(x, line, weight)
-        line = np.where(of_text == 1, 1.0, (model.evidence(features) > 0).astype(float))
+        line = np.where(of_text == 1, 1.0, (model.evidence(own, first) > 0).astype(float))
     inner = np.setdiff1d(np.arange(len(line)), first[:-1], assume_unique=True)
     seen = np.zeros((2, 2))
     np.add.at(seen, (line[inner - 1].astype(int), line[inner].astype(int)), 1)
     for _ in range(steps):
-        good, pairs = chain_marginals(model.evidence(features), model.pull, first)
+        good, pairs = chain_marginals(model.evidence(own, first), model.pull, first)
         model.pull += 1.5 * (seen - pairs) / max(1, len(inner)) - 1e-3 * model.pull
         slope = np.c_[np.ones(len(x)), x].T @ (line - good) / len(x)
         model.weights += 0.5 * slope - 1e-4 * model.weights
-    share = model.share_good(features, sizes, first)
+    share = model.share_good(own, sizes, first)
     model.calibration = logistic(share[:, None], label.astype(float), np.ones(len(label)), ridge=1e-5)
     return model
 
@@ -170,11 +194,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, label: str =
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = LineReader()
-        for batch in text_batches(batches):
-            features, sizes, first = reader.read(batch.column("text"))
+        for batch in text_batches(batches, max_bytes=BATCH):
+            own, sizes, first = reader.read(batch.column("text"))
             cut = list(zip(first[:-1], first[1:]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([features[a:b].astype("<f4").tobytes() for a, b in cut]),
+                [pa.array([own[a:b].astype("<f4").tobytes() for a, b in cut]),
                  pa.array([sizes[a:b].astype("<i8").tobytes() for a, b in cut]), batch.column("label")],
                 ["features", "sizes", "label"])
 
@@ -182,8 +206,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, label: str =
     sizes = [np.frombuffer(r[1], "<i8") for r in rows]
     first = np.r_[0, np.cumsum([len(s) for s in sizes], dtype=np.int64)]
     width = LineReader().read(pa.array([""]))[0].shape[1]
-    features = np.frombuffer(b"".join(r[0] for r in rows), "<f4").astype(float).reshape(-1, width)
-    return fitted(features, np.concatenate([np.zeros(0, np.int64), *sizes]), first, np.array([r[2] for r in rows]))
+    own = np.frombuffer(b"".join(r[0] for r in rows), "<f4").astype(float).reshape(-1, width)
+    return fitted(own, np.concatenate([np.zeros(0, np.int64), *sizes]), first, np.array([r[2] for r in rows]))
 
 
 def scored_quality(docs: DataFrame, model: LineModel, text: str = "text", name: str = "score") -> DataFrame:
@@ -195,4 +219,4 @@ def scored_quality(docs: DataFrame, model: LineModel, text: str = "text", name:
         reader = LineReader()
         return lambda texts: model.scores(*reader.read(texts))
 
-    return with_scores(docs, scorer, text, name)
+    return with_scores(docs, scorer, text, name, max_bytes=BATCH)

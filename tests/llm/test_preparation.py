@@ -2,10 +2,12 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +119,38 @@ def test_chain_marginals_match_all_labelings():
     assert np.allclose(good, [*want, 1 / (1 + math.exp(-2.0))])
 
 
+def test_chains_of_any_lengths_match_a_plain_recursion():
+    rng = np.random.default_rng(8)
+    first = np.r_[0, np.cumsum([1, 7, 300, 2, 1, 64, 65])]
+    bias, pull = rng.normal(0, 8, first[-1]), np.array([[0.9, -0.7], [-0.4, 1.2]])
+    good, pairs = line_quality.chain_marginals(bias, pull, first)
+    own, moves, want_pairs = np.exp(np.stack([0 * bias, bias], axis=1)), np.exp(pull), np.zeros((2, 2))
+    for a, b in itertools.pairwise(first):
+        ahead, behind = [own[a] / own[a].sum()], [np.ones(2)]
+        for t in range(a + 1, b):
+            ahead.append(ahead[-1] @ moves * own[t])
+            ahead[-1] /= ahead[-1].sum()
+        for t in range(b - 1, a, -1):
+            behind.append(moves @ (own[t] * behind[-1]))
+            behind[-1] /= behind[-1].sum()
+        both = np.array(ahead) * np.array(behind[::-1])
+        assert np.allclose(good[a:b], both[:, 1] / both.sum(axis=1))
+        for t in range(a + 1, b):
+            pair = ahead[t - a - 1][:, None] * moves * (own[t] * behind[::-1][t - a])
+            want_pairs += pair / pair.sum()
+    assert np.allclose(pairs, want_pairs)
+
+
+def test_a_million_short_lines_fit_in_memory():
+    rng = np.random.default_rng(9)
+    model = line_quality.LineModel(rng.random(30), np.ones(30), rng.normal(size=31), np.eye(2), np.array([0.0, 1.0]))
+    tracemalloc.start()
+    score = model.scores(*line_quality.LineReader().read(pa.array(["a\n" * 1_000_000, "", None])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(score) == 3 and ((score > 0) & (score < 1)).all() and peak < 1e9
+
+
 def test_toxicity_model_finds_gapped_insults(spark):
     # "grumblewort" is a made-up insult.
     docs, labels = labelled(spark, lambda i: text(i, 9) + " grumblewort " + text(i + 5, 9) + ".")
