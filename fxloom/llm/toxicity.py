@@ -178,15 +178,18 @@ def telling(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic", most_toxic: int = 1500,
-                 most_clean: int = 6000, rounds: int = 2) -> ToxicityModel:
+                 most_clean: int = 6000, rounds: int = 2, most_ordinary: int = 6000, most_hard: int = 2000,
+                 longest: int = 199) -> ToxicityModel:
     """Learn from at most ``most_toxic`` and ``most_clean`` documents among the ``usable`` labels.
 
     Words that stand in toxic sentences far more often than chance would put any
     word there are the positive examples. Words of clean sentences are the
-    negative ones; each round adds those that the last one still took for insults.
+    negative ones: at most ``most_ordinary`` at random, and each round adds the
+    ``most_hard`` that the last one rated most toxic. Words of more than ``longest``
+    characters teach nothing, but are scored like all others.
     """
     sample = labelled_sample(docs, labels, label, usable, {1: most_toxic, 0: most_clean})
-    words = labelled_words(sample).where(F.length("word") < 200).toPandas().sort_values("word")
+    words = labelled_words(sample).where(F.length("word") <= longest).toPandas().sort_values("word")
     toxic, clean = words["toxic"].to_numpy(float), words["clean"].to_numpy(float)
     insult = telling(toxic, clean)
     # Endings vary: what words with one beginning have in common can tell more than each of them.
@@ -202,12 +205,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str
     data = np.frombuffer(b" " + b" ".join(spelled) + b" ", np.uint8)
     lengths = np.array([len(w) for w in spelled])
     starts = np.r_[1, 1 + np.cumsum(lengths + 1)[:-1]]
-    used = np.r_[np.flatnonzero(insult), np.random.default_rng(3).permutation(ordinary)[:6000]]
+    used = np.r_[np.flatnonzero(insult), np.random.default_rng(3).permutation(ordinary)[:most_ordinary]]
     for _ in range(rounds + 1):
         weight = np.where(insult[used], toxic[used], 1.0)
         model.table, model.bias = fitted_weights([spelled[i] for i in used], insult[used], weight)
         values = model.word_values(data, starts, lengths)[ordinary]
-        hard = ordinary[np.argsort(-values)[:2000]]
+        hard = ordinary[np.argsort(-values)[:most_hard]]
         used = np.union1d(used, hard)
 
     def worst(batches):
