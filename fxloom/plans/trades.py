@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxloom.operators import deals, trades
+from fxloom.operators import deals, prospects, trades
 from fxloom.session import cut_lineage
 from fxloom.sources.tables import RateTables
 
@@ -47,3 +48,12 @@ def hindsight_backtest(spark: SparkSession, root: str) -> DataFrame:
     # The topic is parsed once; its closes are at most one row per currency and hour.
     closes = cut_lineage(trades.closes_known_in_time(t.rate_messages, t.currency_dim))
     return trades.hindsight_backtest(closes, t.rate_forecasts)
+
+
+def forecast_ranges(spark: SparkSession, root: str, window: timedelta = timedelta(days=30)) -> DataFrame:
+    t = RateTables(spark, root)
+    return prospects.forecast_ranges(t.rate_forecasts, t.rate_ticks, window)
+
+
+def deal_success_chance(spark: SparkSession, root: str) -> DataFrame:
+    return prospects.deal_success_chance(cut_lineage(_positions(spark, root)))

@@ -23,7 +23,7 @@ JOBS = {
     "retire_old_ticks": maintenance.retire_old_ticks,
     **{name: getattr(trades, name) for name in [
         "deal_ledger", "position_exposure_limits", "trade_threshold_sweep", "stop_loss_backtest",
-        "portfolio_value_at_risk", "profit_luck_test"]},
+        "portfolio_value_at_risk", "profit_luck_test", "forecast_ranges"]},
     **{name: getattr(analytics, name) for name in [
         "hourly_returns", "rolling_volatility", "cross_rates_hourly", "return_correlation", "rate_outliers",
         "monthly_average_rates", "ewma_rates", "hourly_ohlc", "daily_tick_reconciliation", "missing_tick_hours",
