@@ -84,10 +84,12 @@ def mixed_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     targets = stored(apportioned(targets, "target", blocks, [], "number"), "mix-targets")
 
     # A large source is spread over many shards, so none of them outgrows a task.
+    # Texts without words take no place in one: however many there are, none of them is sorted.
     order = F.xxhash64(F.lit(seed), "doc_id", "text_key")
     n_shards = F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_words))
-    placed = (rows.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64("order"), n_shards)))
+    dealt = rows.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    placed = (dealt.where("size > 0").withColumn("order", order)
+              .withColumn("shard", F.pmod(F.xxhash64("order"), n_shards)))
     shards = placed.groupBy("number", "shard", F.col("quota").alias("blocks")).agg(F.sum("size").alias("shard_size"))
     quotas = apportioned(shards, "shard_size", F.col("blocks"), ["number"], "shard").select(
         "number", "shard", "shard_size", F.least(F.col("quota") * block_words, F.floor(most * F.col("shard_size")))
@@ -98,8 +100,10 @@ def mixed_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     rounds = F.coalesce(F.floor(F.col("words") / F.nullif(F.col("shard_size"), F.lit(0))), F.lit(0))
     left = F.col("words") - rounds * F.col("shard_size")
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), left - F.col("start")))
+    result = ["doc_id", "source", "text_key", "size", "source_size", "target"]
     return (placed.drop("quota").withColumn("start", start).join(quotas, ["number", "shard"])
-            .select("doc_id", "source", "text_key", "size", "source_size", "target", taken.cast("long").alias("taken")))
+            .select(*result, taken.cast("long").alias("taken"))
+            .unionByName(dealt.where("size = 0").select(*result, F.lit(0).cast("long").alias("taken"))))
 
 
 def first_words(text: Column, n: Column) -> Column:
