@@ -11,7 +11,8 @@ Passages that many documents share come last in the order and rarely open a tile
 In a family of edited copies the least edited one has the fewest rare n-grams, so it
 is the first of its tiles. Every set is compared with those first ones to begin with:
 that groups a family at about one comparison per copy. Only pairs of different groups
-remain to be compared. Equal sets take part once.
+remain to be compared, at the first n-gram they share rather than at each. Equal sets
+take part once.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from fxloom.llm.words import WordHasher, mixed, text_batches
 BITMAP, COUNTED, FILTERED = 1024, 22, 24
 #: Address bits of one part of the count table.
 COUNTED_PART = 12
+#: Earlier n-grams kept beside each one, to tell at which of their common n-grams two sets met first.
+EARLIER = 4
 
 
 class ShingleReader:
@@ -218,6 +221,29 @@ def _links(likely: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, percen
             .where(_similar(F.col("common"), percent)).select("a", "b").distinct())
 
 
+def _with_earlier(shingles: DataFrame) -> DataFrame:
+    """``shingles`` with the few n-grams ``earlier`` that come right before each in its set."""
+    before = Window.partitionBy("node").orderBy("pos").rowsBetween(-EARLIER, -1)
+    return shingles.withColumn("earlier", F.collect_list("gram").over(before))
+
+
+def _meetings(shingles: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets of different groups that share an n-gram and can be similar by its places; few repeat.
+
+    Copies of one text share most n-grams. They meet at the first: where both have a common one shortly before, they
+    have met already, because what is in reach at a later place is so at an earlier one.
+    """
+    # Each set meets those of its own band, and as the smaller one those of the next.
+    other = shingles.select("gram", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"),
+                            *(F.col(c).alias(f"other_{c}") for c in ("band", "pos", "node", "size", "group", "earlier")))
+    return (shingles.join(other, ["gram", "band"])
+            .where((F.col("group") < F.col("other_group")) | (
+                (F.col("group") > F.col("other_group")) & (F.col("other_band") < F.col("band"))))
+            .where(_within_reach(*(F.col(c) for c in ("size", "pos", "other_size", "other_pos")), percent))
+            .where(~F.arrays_overlap("earlier", "other_earlier"))
+            .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of ``percent`` % or more of their word ``n``-grams.
@@ -261,15 +287,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, doc_id: str
     grouped = (shared.drop("top").join(groups, F.col("node") == F.col("member"), "left")
                .select("gram", "band", "pos", "node", "size", F.coalesce("component", "node").alias("group")))
     mixed_grams = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rest = stored(grouped.join(mixed_grams.select("gram"), "gram", "left_semi"), "open-shingles")
-    # Each set meets those of its own band, and as the smaller one those of the next.
-    other = rest.select("gram", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"),
-                        *(F.col(c).alias(f"other_{c}") for c in ("band", "pos", "node", "size", "group")))
-    pairs = (rest.join(other, ["gram", "band"])
-             .where((F.col("group") < F.col("other_group")) | (
-                 (F.col("group") > F.col("other_group")) & (F.col("other_band") < F.col("band"))))
-             .where(_within_reach(*(F.col(c) for c in ("size", "pos", "other_size", "other_pos")), percent))
-             .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct())
+    rest = stored(_with_earlier(grouped.join(mixed_grams.select("gram"), "gram", "left_semi")), "open-shingles")
+    pairs = _meetings(rest, percent).distinct()
     others = _links(_likely(pairs, nodes, percent), nodes, texts, n, percent, frequent)
     groups = components(links.unionByName(others)).withColumnRenamed("node", "member")
 

@@ -50,6 +50,17 @@ def shingles(value):
     return {tuple(words[k: k + 5]) for k in range(len(words) - 4)}
 
 
+def test_sets_with_many_common_shingles_meet_once(spark):
+    # 12 sets of different groups; each holds 30 common shingles but for every seventh or so, after one of its own.
+    rows = []
+    for node in range(12):
+        held = [100 + node] + [1000 + g for g in range(30) if (g + node) % 7]
+        rows += [(gram, 5, pos, node, 400, node) for pos, gram in enumerate(held)]
+    table = spark.createDataFrame(rows, "gram long, band int, pos int, node long, size long, group long")
+    met = [tuple(r) for r in shingle_join._meetings(shingle_join._with_earlier(table), 75).collect()]
+    assert sorted(met) == [(b, a) for b in range(12) for a in range(b)]
+
+
 def test_near_duplicates_match_comparing_all_pairs(spark):
     rows = [(r.doc_id, r.text) for r in odd_documents(spark).collect()][:-1]
     for k in range(40):  # chains of edits around the similarity limit, and copies that share one passage
