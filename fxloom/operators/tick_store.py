@@ -9,6 +9,16 @@ from fxloom.functions.clock import hour_start, utc_date
 from fxloom.functions.picks import key_rate, key_time, time_rate_key
 
 KEY = ["datetime", "currency", "rate"]
+#: Rows that one task sorts or groups at a time.
+ROWS_PER_TASK = 1_000_000
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """Partitions for a shuffle of all ``rows``, so that a task's memory stays the same as the table grows.
+
+    Counts the rows; a stored Parquet table knows their number without being read.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
 
 
 def new_ticks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -27,12 +37,13 @@ def merged_ticks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def compacted_ticks(ticks: DataFrame) -> DataFrame:
     """Distinct ticks with their UTC ``day``, range-partitioned by time.
 
-    Range partitioning on (day, datetime) already clusters equal rows, so the
-    duplicate removal needs no second shuffle, and each task holds a contiguous
-    stretch of time, so a write partitioned by day makes few files per day.
+    Range partitioning already clusters equal rows, so the duplicate removal needs
+    no second shuffle, and each task holds a contiguous stretch of time, so a write
+    partitioned by day makes few files per day. Ticks of one instant, or without a
+    time, may be divided by currency and rate.
     """
     rows = ticks.select(utc_date("datetime").alias("day"), *KEY)
-    return rows.repartitionByRange("day", "datetime").dropDuplicates(["day", *KEY])
+    return rows.repartitionByRange(partitions_for(ticks), "day", *KEY).dropDuplicates(["day", *KEY])
 
 
 def retired_ticks(ticks: DataFrame, cutoff: Column) -> tuple[DataFrame, DataFrame]:

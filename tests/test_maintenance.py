@@ -3,6 +3,7 @@ from datetime import date, timedelta
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from fxloom.operators import tick_store
 from fxloom.operators.snapshots import ticks_from_messages
@@ -83,3 +84,13 @@ def test_compact_ticks_is_partitioned_by_day(spark, root, tmp_path):
     assert any(name.startswith("day=") for name in os.listdir(target))
     assert maintenance.compact_ticks(spark, root, target=target).count() == n
     assert any(".replaced-" in name for name in os.listdir(tmp_path))
+
+
+def test_compaction_spreads_more_rows_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tick_store, "ROWS_PER_TASK", 100)
+    # Ticks without a time are divided as well.
+    rows = spark.range(4000).selectExpr("timestamp_seconds(if(id < 0, id, null)) datetime", "cast(id div 2 as string) currency",
+                                        "cast(id div 2 as decimal(13,8)) rate")
+    tasks = tick_store.compacted_ticks(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in tasks) == 2000
+    assert len(tasks) > 30 and max(n for _, n in tasks) < 200
