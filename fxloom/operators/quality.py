@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fxloom.functions.clock import add_hours, day_start, hour_start, hours_between, utc_date
 from fxloom.functions.picks import key_rate, time_rate_key
 from fxloom.operators.series import hourly_close, valid_ticks
+from fxloom.operators.tick_store import partitions_for
 
 
 def tick_hours(ticks: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def duplicate_ticks_report(ticks: DataFrame) -> DataFrame:
     One hash partitioning by (datetime, currency) serves both the count per
     distinct row and the count per instant, so the ticks are shuffled once.
     """
-    rows = (ticks.repartition("datetime", "currency")
+    rows = (ticks.repartition(partitions_for(ticks), "datetime", "currency")
             .groupBy("datetime", "currency", "rate").agg(F.count(F.lit(1)).alias("_n")))
     instants = (rows.groupBy("datetime", "currency")
                 .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
